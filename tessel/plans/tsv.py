@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import svm
+from ..operators import cascade, svm
 from ..operators.encoding import discrete_steps, fit_cyclical
 from ..operators.knn import arrow_matrix, knn_join, majority_vote
 from ..operators.rows import assign_batches, with_seq
@@ -292,3 +292,25 @@ def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel =
     s = sequenced(spark, base)
     tagged = s.withColumn("batch_id", F.when(F.col("seq") >= batch, F.floor((F.col("seq") - batch) / batch)).cast("long"))
     return incremental_svm(tagged, "file_path", kernel, C, window=None, output="model")
+
+
+CASCADE_UNITS = 2
+CASCADE_EPOCHS = 10
+CASCADE_RATE = 0.01
+CASCADE_ACTIVATION = "tanh"
+
+
+def cascade_fit(spark, base, units: int = CASCADE_UNITS, epochs: int = CASCADE_EPOCHS, rate: float = CASCADE_RATE,
+                activation: str = CASCADE_ACTIVATION) -> DataFrame:
+    """Grow a cascade network per file and return its loss history.
+
+    All files train together: each epoch is one pass over every file's rows computing every
+    file's gradient. Rows: file_path, step (0-based position in the history), n_hidden (units
+    at that point), phase ('initial', 'frozen' or 'full') and loss.
+    """
+    rows = rows_of(spark, base)
+    widths = {r["file_path"]: r["d"] for r in rows.groupBy("file_path").agg(F.max(F.size("features")).alias("d")).collect()}
+    data = rows.select(F.col("file_path").alias("key"), "features", "label")
+    _, record = cascade.grow(data, widths, units, activation, epochs, rate)
+    out = [(k, i, u, ph, float(x)) for k, hist in record.items() for i, (u, ph, x) in enumerate(hist)]
+    return spark.createDataFrame(out, "file_path string, step int, n_hidden int, phase string, loss double")
