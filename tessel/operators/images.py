@@ -115,5 +115,5 @@ def random_images(spark, n: int, side: int, seed: int) -> DataFrame:
         F.col("id").alias("image_id"),
         F.lit(side).alias("height"),
         F.lit(side).alias("width"),
-        F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), lambda i: (_pixel_key(seed, F.col("id"), i) & 1) == 1).alias("pixels"),
+        F.transform(F.sequence(F.lit(0), F.lit(side * side - 1)), lambda i: _pixel_key(seed, F.col("id"), i).bitwiseAND(F.lit(1).cast("long")) == 1).alias("pixels"),
     )

@@ -77,7 +77,7 @@ def memory_rows(stream: DataFrame, window: int = WINDOW, batch: int = BATCH) ->
     hi = F.least(F.col("__last"), F.floor(s / batch).cast("long"))
     return (
         stream.join(feeds, "feed_id")
-        .withColumn("batch_id", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
+        .withColumn("batch_id", F.explode(F.when(F.col("__last").isNotNull() & (lo <= hi), F.sequence(lo, hi))))
         .drop("__last")
     )
 
