@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .rows import spread
+
 DEFAULT_BLOCK_ROWS = 2048
 
 
@@ -150,7 +152,7 @@ def knn_join(
 
     arrow_out = to_arrow_schema(out_struct)
     keys = [*group_key, "__qb", "__cb"]
-    partial = qb.groupBy(*keys).cogroup(cb.groupBy(*keys)).applyInArrow(
+    partial = spread(qb, keys).groupBy(*keys).cogroup(spread(cb, keys).groupBy(*keys)).applyInArrow(
         _block_topk(k, by, query_id, cand_order, payload, arrow_out), out_struct
     )
     w = Window.partitionBy(*by, query_id).orderBy("distance", cand_order)

@@ -26,6 +26,16 @@ def _partition_count(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame, keys: Sequence[str], factor: int = 4) -> DataFrame:
+    """Hash-partition on ``keys`` into a fixed, generous number of partitions.
+
+    Used before CPU-heavy Arrow stages over small groups: adaptive execution would otherwise
+    merge the small shuffle partitions into a few tasks and run the groups one after another.
+    A later grouping on the same keys reuses this partitioning without another shuffle.
+    """
+    return df.repartition(_partition_count(df) * factor, *[F.col(k) for k in keys])
+
+
 def _local_numbering(by: Sequence[str], schema: T.StructType):
     """mapInArrow body: 0-based index of each row within its run of equal ``by`` values.
 

@@ -94,7 +94,7 @@ def incremental_svm(
     src = (
         df.select(F.col(key), F.coalesce(F.col("batch_id"), F.lit(WARMUP)).cast("long").alias("batch_id"), F.col("seq").cast("long"),
                   F.col("line_no").cast("long"), F.col("features").cast("array<double>"), F.col("label"))
-        .repartition(key)
+        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, key)
         .sortWithinPartitions(key, "seq")
     )
 

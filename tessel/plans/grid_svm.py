@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..operators import svm
 from ..operators.knn import arrow_matrix
+from ..operators.rows import spread
 from ..operators.sequential import incremental_svm
 from . import grid
 
@@ -64,7 +65,7 @@ def prequential_svm_of(stream: DataFrame, window: int = grid.WINDOW, batch: int
     batched = grid.split(stream, window, batch).where(F.col("batch_id").isNotNull()).select(*cols)
     memory = grid.memory_rows(stream, window, batch).select(*cols)
     keys = ["feed_id", "batch_id"]
-    scored = batched.groupBy(*keys).cogroup(memory.groupBy(*keys)).applyInArrow(_score_window(kernel, cost), SLIDING_SCHEMA)
+    scored = spread(batched, keys).groupBy(*keys).cogroup(spread(memory, keys).groupBy(*keys)).applyInArrow(_score_window(kernel, cost), SLIDING_SCHEMA)
     return scored.withColumn("accuracy", F.col("n_correct") / F.col("n"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ..operators import cascade, svm
 from ..operators.encoding import discrete_steps, fit_cyclical
 from ..operators.knn import arrow_matrix, knn_join, majority_vote
-from ..operators.rows import assign_batches, with_seq
+from ..operators.rows import assign_batches, spread, with_seq
 from ..operators.sequential import incremental_svm
 from ..sources import tsv as source
 from .common import table
@@ -181,7 +181,7 @@ def local_svm_predict(spark, base, k: int = LOCAL_K, C: float = 1.0) -> DataFram
         T.StructField("unanimous", T.BooleanType()),
         T.StructField("prediction", T.BooleanType()),
     ])
-    fitted = gathered.select("file_path", "line_no", "features", "__nb").mapInArrow(decide, schema)
+    fitted = spread(gathered.select("file_path", "line_no", "features", "__nb"), ["file_path", "line_no"]).mapInArrow(decide, schema)
     truth = rows.select("file_path", "line_no", "label")
     return settled.unionByName(fitted).join(truth, ["file_path", "line_no"]).select(
         "file_path", "line_no", "unanimous", "prediction", "label"
@@ -227,7 +227,7 @@ def _fit_file(kernel: svm.Kernel, C: float):
 def svm_fit(spark, base, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C) -> DataFrame:
     """Decision value and prediction of a C-SVM fitted on each file's valid rows."""
     rows = rows_of(spark, base).select("file_path", "line_no", "features", "label")
-    return rows.groupBy("file_path").applyInArrow(_fit_file(kernel, C), FIT_SCHEMA)
+    return spread(rows, ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C), FIT_SCHEMA)
 
 
 def svm_train_accuracy(spark, base) -> DataFrame:
@@ -279,7 +279,8 @@ def svm_support_vectors(spark, base, batch: int = BATCH, kernel: svm.Kernel = CA
             names=SV_SCHEMA.names,
         )
 
-    return b.select("file_path", "line_no", "seq", "batch_id", "features", "label").groupBy("file_path").applyInArrow(fit_two, SV_SCHEMA)
+    b = spread(b.select("file_path", "line_no", "seq", "batch_id", "features", "label"), ["file_path"])
+    return b.groupBy("file_path").applyInArrow(fit_two, SV_SCHEMA)
 
 
 def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C) -> DataFrame:
