@@ -27,7 +27,7 @@ from tessel.llm.tables import pin
 from tessel.llm.words import find_words, mix, slices, window_hashes
 
 #: Share of the hash range that step 2 counts.
-COUNTED = 3 / 8
+COUNTED = 0.3
 #: N-grams of one block of a candidate cluster; two blocks meet in a task.
 BLOCK = 1_000_000
 
@@ -80,10 +80,19 @@ def _counted_grams(size: int):
         limit = np.uint64(int(COUNTED * 2**64))
         for batch in batches:
             for _, hashes, bounds, keys in ngram_sets(batch.column(0), size):
-                owners = np.repeat(keys, np.diff(bounds))
-                keep = hashes < limit
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[keep].view(np.int64)), pa.array(owners[keep].view(np.int64))], ["gram", "set_key"])
+                owners = np.repeat(keys, np.diff(bounds))[hashes < limit]
+                grams = hashes[hashes < limit]
+                order = np.lexsort((owners, grams))
+                grams, owners = grams[order], owners[order]
+                # The least and the greatest owner show whether there are several, so a frequent
+                # n-gram leaves with two rows per slice.
+                edge = np.ones(len(grams) + 1, bool)
+                edge[1:-1] = grams[1:] != grams[:-1]
+                least = owners[np.maximum.accumulate(np.where(edge[:-1], np.arange(len(grams)), 0))]
+                keep = edge[:-1] | (edge[1:] & (owners != least))
+                # In the order of owners, which packs better than the order of hashes.
+                keep = np.flatnonzero(keep)[np.argsort(owners[keep], kind="stable")]
+                yield pa.RecordBatch.from_arrays([pa.array(grams[keep].view(np.int64)), pa.array(owners[keep].view(np.int64))], ["gram", "set_key"])
     return run
 
 
@@ -228,7 +237,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     alone = (
         docs.select("text").mapInArrow(_counted_grams(size), "gram long, set_key long")
-        .groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
+        .repartition("gram").groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
         .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("n_alone"))
     )
     hopeful = pin(
@@ -240,7 +249,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         docs.join(hopeful, docs.doc_id == hopeful.first_id, "left_semi").select("text")
         .mapInArrow(_whole_sets(size), "set_key long, grams array<long>").dropDuplicates(["set_key"])
     )
-    linked = pin(_linked_sets(sets, classes.select("set_key", "copies"), percent))
+    linked = pin(_linked_sets(sets, classes.select("set_key", "copies", "n_grams"), percent))
     groups = components(linked.select(F.col("set_key").alias("u"), F.col("linked_to").alias("v")))
     counts = linked.groupBy("set_key").agg(F.sum("links").alias("links"))
     placed = classes.join(groups, classes.set_key == groups.node, "left").select(
@@ -275,9 +284,9 @@ def _linked_sets(sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     clusters = components(leading.join(least, "gram").select(F.col("set_key").alias("u"), F.col("least").alias("v")))
     member = clusters.select(F.col("node").alias("set_key"), F.col("root").alias("cluster")).unionAll(
         clusters.select(F.col("root").alias("set_key"), F.col("root").alias("cluster")).distinct())
-    member = member.join(sets, "set_key").join(copies, "set_key")
-    blocks = member.groupBy("cluster").agg(F.ceil(F.sum(F.size("grams")) / BLOCK).cast("int").alias("n_blocks"))
-    placed = member.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(set_key, n_blocks) as int)"))
+    member = pin(member.join(copies, "set_key"))
+    blocks = member.groupBy("cluster").agg(F.ceil(F.sum("n_grams") / BLOCK).cast("int").alias("n_blocks"))
+    placed = member.join(blocks, "cluster").withColumn("block", F.expr("cast(pmod(set_key, n_blocks) as int)")).join(sets, "set_key")
     partner = F.explode(F.expr("sequence(0, n_blocks - 1)"))
     placed = placed.withColumn("partner", partner).withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
     return placed.groupBy("cluster", "low", "high").applyInArrow(
