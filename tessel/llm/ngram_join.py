@@ -27,7 +27,7 @@ from tessel.llm.tables import pin
 from tessel.llm.words import find_words, mix, slices, window_hashes
 
 #: Share of the hash range that step 2 counts.
-COUNTED = 0.3
+COUNTED = 0.375
 #: N-grams of one block of a candidate cluster; two blocks meet in a task.
 BLOCK = 1_000_000
 
@@ -246,8 +246,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         .select("first_id", "copies")
     )
     sets = pin(
-        docs.join(hopeful, docs.doc_id == hopeful.first_id, "left_semi").select("text")
-        .mapInArrow(_whole_sets(size), "set_key long, grams array<long>").dropDuplicates(["set_key"])
+        docs.join(hopeful, docs.doc_id == hopeful.first_id, "left_semi")
+        .dropDuplicates(["doc_id", "text"]).select("text")  # needs no exchange after the join
+        .mapInArrow(_whole_sets(size), "set_key long, grams array<long>")
     )
     linked = pin(_linked_sets(sets, classes.select("set_key", "copies", "n_grams"), percent))
     groups = components(linked.select(F.col("set_key").alias("u"), F.col("linked_to").alias("v")))
