@@ -1,7 +1,7 @@
 """Byte-level BPE over a corpus: every distinct pre-token is encoded once, wherever it occurs.
 
 Texts are dealt into chunks. A chunk's pre-tokens keep their positions there, and only its distinct
-ones travel: they are merged over the corpus, encoded once each, and their ids go back to the chunks
+ones travel: equal ones from all chunks meet, are encoded once, and their ids go back to the chunks
 that asked, where the documents are put together by position. Decoding looks every id up in the
 token-byte table, which has as many rows as the vocabulary and so is safe to send to all tasks.
 """
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 #: How a text is cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,36 +50,52 @@ def _pretokens(packed: pa.Array) -> Iterator[list[str]]:
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pre-tokens of every chunk in a partition; chunks are read in turn."""
-    chunk, words = None, set()
+    """The distinct pre-tokens of every chunk in a partition, numbered as they first appear."""
+    chunk, words = None, {}
 
     def out():
-        return pa.RecordBatch.from_arrays([pa.array(list(words), pa.string()), pa.array([chunk] * len(words), pa.int32())], ["word", "chunk"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(words), pa.string()), pa.array([chunk] * len(words), pa.int32()), pa.array(range(len(words)), pa.int32())], ["word", "chunk", "number"])
 
     for batch in batches:
         for own, found in zip(batch.column(2).to_pylist(), _pretokens(batch.column(1))):
             if own != chunk:
                 if words:
                     yield out()
-                chunk, words = own, set()
-            words.update(found)
+                chunk, words = own, {}
+            words.update(dict.fromkeys(found))
     if words:
         yield out()
 
 
 def _encode(ranks):
+    """Encodes each word once: the rows of a partition are sorted, so equal words follow each other."""
     def run(batches):
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        last, code = None, b""
         for batch in batches:
-            ids = [np.array(coder.encode_ordinary(word), "<u4").tobytes() for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["word", "ids"])
+            ids = []
+            for word in batch.column(0).to_pylist():
+                if word != last:
+                    last, code = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
+                ids.append(code)
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(ids, pa.binary())], ["chunk", "number", "ids"])
     return run
 
 
 def _reassemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of every document of a chunk, in the order of its pre-tokens."""
-    ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
-    rows = [b"".join(map(ids.__getitem__, found)) for found in _pretokens(texts["packed"])]
+    """The ids of every document of a chunk, in the order of its pre-tokens.
+
+    Texts are read in the order in which their pre-tokens were numbered.
+    """
+    texts = texts.take(pc.sort_indices(texts["packed"]))
+    codes = iter(words["ids"].take(pc.sort_indices(words["number"])).to_pylist())
+    ids, rows = {}, []
+    for found in _pretokens(texts["packed"]):
+        for word in dict.fromkeys(found):
+            if word not in ids:
+                ids[word] = next(codes)
+        rows.append(b"".join(map(ids.__getitem__, found)))
     return pa.table({"row": texts["row"], "ids": pa.array(rows, pa.binary())})
 
 
@@ -99,11 +116,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
     rows = docs.select(row.alias("row"), text.alias("text"), chunk.alias("chunk"))
     kind = rows.schema["row"].dataType
     packed = rows.mapInArrow(_pack, T.StructType([T.StructField("row", kind), T.StructField("packed", T.BinaryType()), T.StructField("chunk", T.IntegerType())]))
-    placed = packed.repartition(n_chunks, "chunk").sortWithinPartitions("chunk")
-    wanted = placed.mapInArrow(_distinct, "word string, chunk int")
+    placed = packed.repartition(n_chunks, "chunk").sortWithinPartitions("chunk", "packed")
+    wanted = placed.mapInArrow(_distinct, "word string, chunk int, number int").repartition("word").sortWithinPartitions("word")
     table = spark.sparkContext.broadcast(ranks)
-    coded = wanted.select("word").distinct().mapInArrow(_encode(table), "word string, ids binary")
-    answers = wanted.join(coded, "word")
+    answers = wanted.mapInArrow(_encode(table), "chunk int, number int, ids binary")
     joined = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda texts, words: _reassemble(texts, words), T.StructType([T.StructField("row", kind), T.StructField("ids", T.BinaryType())]))
     return joined.select(*[F.col("row")[c].alias(c) for c in names], "ids")

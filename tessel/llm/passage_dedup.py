@@ -21,36 +21,33 @@ from tessel.llm.words import find_words, mix, slices, window_hashes
 PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
 
-PLACES = "key long, part long, settled boolean, doc_id long, position int"
+PLACES = "key long, doc_id long, position int"
 
 
 def places(hashes: np.ndarray, ids: np.ndarray, positions: np.ndarray) -> pa.RecordBatch:
     """Rows that tell whether each hash occurs anywhere else.
 
-    A hash that repeats within this batch is settled at once: its rows get parts of their own, and a
-    single row without an id stands for them all. However frequent a passage is, each batch adds one
-    row to its group.
+    A hash that repeats within this batch is settled at once: its rows get keys of their own and their
+    positions count down from -1, and a single row without an id stands for them all. However
+    frequent a passage is, each batch adds one row to its group.
     """
     _, first, inverse, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     settled = counts[inverse] > 1
-    part = np.where(settled, mix(hashes + positions.astype(np.uint64) * np.uint64(2) + mix(ids.astype(np.uint64))) | np.uint64(1), np.uint64(0))
+    spread = mix(hashes + positions.astype(np.uint64) * np.uint64(2) + mix(ids.astype(np.uint64)))
     witness = first[counts > 1]
     n = len(witness)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate([hashes, hashes[witness]]).view(np.int64)),
-        pa.array(np.concatenate([part, np.zeros(n, np.uint64)]).view(np.int64)),
-        pa.array(np.concatenate([settled, np.zeros(n, bool)])),
+        pa.array(np.concatenate([np.where(settled, spread, hashes), hashes[witness]]).view(np.int64)),
         pa.array(np.concatenate([ids, np.zeros(n, np.int64)]), mask=np.arange(len(ids) + n) >= len(ids)),
-        pa.array(np.concatenate([positions, np.zeros(n, np.int64)]).astype(np.int32)),
-    ], ["key", "part", "settled", "doc_id", "position"])
+        pa.array(np.concatenate([np.where(settled, -1 - positions, positions), np.zeros(n, np.int64)]).astype(np.int32)),
+    ], ["key", "doc_id", "position"])
 
 
 def repeated(rows: DataFrame, name: str) -> DataFrame:
     """Per document the positions whose hash occurs more than once, as an array column `name`."""
-    group = Window.partitionBy("key", "part")
     return (
-        rows.withColumn("n", F.count("*").over(group)).where("(settled or n > 1) and doc_id is not null")
-        .groupBy("doc_id").agg(F.collect_list("position").alias(name))
+        rows.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("(position < 0 or n > 1) and doc_id is not null")
+        .groupBy("doc_id").agg(F.collect_list(F.expr("if(position < 0, -1 - position, position)")).alias(name))
     )
 
 
