@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 #: How a text is cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

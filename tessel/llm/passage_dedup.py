@@ -77,13 +77,13 @@ def _anchors(window: int):
     return run
 
 
-def _near_anchors(window: int):
+def _near_anchors(window: int, text_at: int, id_at: int):
     def run(batches):
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for part in slices(batch.column(1)):
+            ids = batch.column(id_at).cast(pa.int64()).to_numpy(zero_copy_only=False)
+            for part in slices(batch.column(text_at)):
                 words = find_words(part)
-                anchor = _spread(part.rows, batch.column(2).slice(part.first, part.rows), words.bounds)
+                anchor = _spread(part.rows, batch.column(batch.num_columns - 1).slice(part.first, part.rows), words.bounds)
                 rows = np.repeat(np.arange(part.rows), np.diff(words.bounds))
                 step = np.zeros(len(rows) + 1, np.int64)
                 np.add.at(step, np.maximum(anchor - PERIOD + 1, words.bounds[rows[anchor]]), 1)
@@ -142,14 +142,13 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"window must be over {PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    key = F.col(id_column).cast("long")
-    # Both passes that need the texts again read them from this one exchange.
-    placed = docs.withColumn("passage_doc_id", key).repartition("passage_doc_id")
-    texts = placed.select(F.col("passage_doc_id").alias("doc_id"), F.col(text_column).alias("text"))
-    anchors = repeated(docs.select(key.alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
-                       .mapInArrow(_anchors(window), PLACES), "anchors")
-    near = texts.join(anchors, "doc_id").select("doc_id", "text", "anchors")
-    starts = repeated(near.mapInArrow(_near_anchors(window), PLACES), "repeated_starts")
-    joined = placed.join(starts, F.col("passage_doc_id") == F.col("doc_id") if id_column != "doc_id" else placed["passage_doc_id"] == starts["doc_id"], "left")
+    # Both joins carry all columns, so that they read the same exchange of the texts.
+    placed = docs.repartition(id_column)
+    at = names.index(text_column), names.index(id_column)
+    texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text")).where("doc_id is not null")
+    anchors = repeated(texts.mapInArrow(_anchors(window), PLACES), "anchors").withColumnRenamed("doc_id", "anchored_id")
+    near = placed.join(anchors, placed[id_column] == anchors["anchored_id"]).select(*[placed[f"`{c}`"] for c in names], "anchors")
+    starts = repeated(near.mapInArrow(_near_anchors(window, *at), PLACES), "repeated_starts").withColumnRenamed("doc_id", "started_id")
+    joined = placed.join(starts, placed[id_column] == starts["started_id"], "left").select(*[placed[f"`{c}`"] for c in names], "repeated_starts")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return joined.select(*[placed[f"`{c}`"] for c in names], "repeated_starts").mapInArrow(_cut(window, names, names.index(text_column)), schema)
+    return joined.mapInArrow(_cut(window, names, names.index(text_column)), schema)
