@@ -80,6 +80,7 @@ def _anchors(window: int):
 def _near_anchors(window: int, text_at: int, id_at: int):
     def run(batches):
         for batch in batches:
+            batch = batch.filter(batch.column(batch.num_columns - 1).is_valid())
             ids = batch.column(id_at).cast(pa.int64()).to_numpy(zero_copy_only=False)
             for part in slices(batch.column(text_at)):
                 words = find_words(part)
@@ -142,12 +143,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         raise ValueError(f"window must be over {PERIOD} words")
     docs = docs.drop("n_words", "n_removed")
     names = docs.columns
-    # Both joins carry all columns, so that they read the same exchange of the texts.
+    # Both joins are outer and carry all columns, so that they read the same exchange of the texts.
     placed = docs.repartition(id_column)
     at = names.index(text_column), names.index(id_column)
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text")).where("doc_id is not null")
     anchors = repeated(texts.mapInArrow(_anchors(window), PLACES), "anchors").withColumnRenamed("doc_id", "anchored_id")
-    near = placed.join(anchors, placed[id_column] == anchors["anchored_id"]).select(*[placed[f"`{c}`"] for c in names], "anchors")
+    near = placed.join(anchors, placed[id_column] == anchors["anchored_id"], "left").select(*[placed[f"`{c}`"] for c in names], "anchors")
     starts = repeated(near.mapInArrow(_near_anchors(window, *at), PLACES), "repeated_starts").withColumnRenamed("doc_id", "started_id")
     joined = placed.join(starts, placed[id_column] == starts["started_id"], "left").select(*[placed[f"`{c}`"] for c in names], "repeated_starts")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])

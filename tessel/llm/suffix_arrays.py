@@ -161,6 +161,7 @@ def _contexts(length: int):
 
     def run(batches):
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for part in slices(batch.column(1), 1 << 20):
                 lists = batch.column(2).slice(part.first, part.rows)
@@ -256,8 +257,8 @@ def remove_earlier_strings(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     placed = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     anchors = repeated(placed.where("doc_id is not null").mapInArrow(_anchors(length), PLACES), "anchors")
-    texts = placed.repartition("doc_id")  # read by both joins
-    rows = texts.join(anchors, "doc_id").select("doc_id", "text", "anchors").mapInArrow(_contexts(length), CONTEXTS).repartition("key")
+    texts = placed.repartition("doc_id")  # both joins are outer, so that they read this one exchange
+    rows = texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(_contexts(length), CONTEXTS).repartition("key")
     alike = Window.partitionBy("key", "context").orderBy("doc_id", "start")
     kinds = F.count_if((F.col("nth") == 1) & ~F.col("settled")).over(Window.partitionBy("key"))
     judged = rows.withColumn("nth", F.rank().over(alike)).withColumn("kinds", kinds)
