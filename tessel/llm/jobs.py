@@ -17,6 +17,7 @@ from tessel.llm import (
     quality_rules,
     suffix_arrays,
 )
+from tessel.llm.tables import pin
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +37,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def rule_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judges every text of `documents` by rules that vote with estimated accuracies."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    judged = quality_rules.judge(docs, quality_rules.fit_rules(docs))
+    measured = pin(quality_rules.measure(docs))  # a few numbers per document
+    judged = quality_rules.judge(measured, quality_rules.fit_rules(measured))
     return judged.select("doc_id", "quality.*").drop("n_lines", "n_capitals", "n_marks", "n_distinct_words")
 
 

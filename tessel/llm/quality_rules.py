@@ -29,7 +29,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Words that lie in a run of three words which occurs twice or more in the text."""
+    """Words, given as hashes, that lie in a run of three which occurs twice or more in the text."""
     triples = F.transform(
         F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
         lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
@@ -58,7 +58,7 @@ def measures(text: Column) -> Column:
     words = F.array_remove(F.split(blanks, " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, " \t\x0b\f\r", "")) > 0)
     without = lambda characters: F.length(text) - F.length(F.translate(text, characters, ""))
-    counts = lambda w, ln: F.struct(
+    counts = lambda w, ln: F.struct(  # w holds a hash for each word
         F.size(w).cast("long").alias("n_words"),
         F.length(F.translate(blanks, " ", "")).cast("long").alias("word_chars"),
         without(SYMBOLS).cast("long").alias("n_symbols"),
@@ -68,7 +68,7 @@ def measures(text: Column) -> Column:
         without("ABCDEFGHIJKLMNOPQRSTUVWXYZ").cast("long").alias("n_capitals"),
         without(MARKS).cast("long").alias("n_marks"),
         F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"))
-    return let(words, lambda w: let(lines, lambda ln: counts(w, ln)))
+    return let(F.transform(words, lambda word: F.xxhash64(word)), lambda w: let(lines, lambda ln: counts(w, ln)))
 
 
 def _vote(value: Column, good: Column, bad: Column) -> Column:
@@ -113,15 +113,19 @@ class RuleModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_rules(docs: DataFrame, text_column: str = "text", tolerance: float = 1e-4) -> RuleModel:
-    """Estimates how often each rule is right over all documents, without labels.
+def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The input's columns but for the text, plus the measures as a struct `m`."""
+    return docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in (text_column, "m")], measures(F.col(f"`{text_column}`")).alias("m"))
+
+
+def fit_rules(measured: DataFrame, tolerance: float = 1e-4) -> RuleModel:
+    """Estimates how often each rule is right over all measured documents, without labels.
 
     It starts from the belief that a rule's bad vote is mostly right. A vote can lose its weight but
     never turn round: a good vote never counts against a document, nor a bad one for it, and
     abstaining counts neither way. With no documents the starting belief is returned.
     """
-    patterns = pin(docs.select(measures(F.col(f"`{text_column}`")).alias("m")).select("m.*").select(votes().alias("vote"))
-                   .groupBy("vote").agg(F.count("*").alias("n")).coalesce(1))
+    patterns = pin(measured.select("m.*").select(votes().alias("vote")).groupBy("vote").agg(F.count("*").alias("n")).coalesce(1))
     model = RuleModel(0.9, [{1: (0.9, 0.5), 0: (1.0, 1.0), -1: (0.01, 0.3)}] * N_RULES)
     while True:
         p = model.posterior(F.col("vote"))
@@ -142,8 +146,8 @@ def fit_rules(docs: DataFrame, text_column: str = "text", tolerance: float = 1e-
         model = new
 
 
-def judge(docs: DataFrame, model: RuleModel, text_column: str = "text", least: float = 0.5) -> DataFrame:
-    """The input's columns plus `quality`: a struct of the measures, `base_failed`, `p_good` and `kept`.
+def judge(measured: DataFrame, model: RuleModel, least: float = 0.5) -> DataFrame:
+    """Replaces the measures `m` by `quality`: the measures, `base_failed`, `p_good` and `kept`.
 
     A document fails outright with under 50 words, or when over half of its words lie in repeated
     three-word runs. Of the others, those with a posterior of at least `least` are kept. Empty and
@@ -151,8 +155,8 @@ def judge(docs: DataFrame, model: RuleModel, text_column: str = "text", least: f
     named `quality` is replaced.
     """
     failed = (F.col("m.n_words") < 50) | (100 * F.col("m.n_repeat_words") > 50 * F.col("m.n_words"))
-    names = [c for c in docs.columns if c != "quality"]
-    measured = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("d"), measures(F.col(f"`{text_column}`")).alias("m"))
-    voted = measured.select("d", "m", "m.*").select("d", "m", failed.alias("base_failed"), model.posterior(votes()).alias("p_good"))
+    names = [c for c in measured.columns if c not in ("quality", "m")]
+    rows = measured.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("d"), "m", "m.*")
+    voted = rows.select("d", "m", failed.alias("base_failed"), model.posterior(votes()).alias("p_good"))
     quality = F.struct("m.*", "base_failed", "p_good", (~F.col("base_failed") & (F.col("p_good") >= least)).alias("kept"))
     return voted.select(*[F.col("d")[c].alias(c) for c in names], quality.alias("quality"))
