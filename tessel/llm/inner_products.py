@@ -54,37 +54,42 @@ class TopK:
 
 
 def search(query_ids, queries, ids, vectors, rotation, k: int, step: int = 2048) -> TopK:
-    """The k highest integer inner products of each query with the candidates that are not itself."""
-    lengths = np.sqrt((vectors.astype(float) ** 2).sum(1))
+    """The k highest integer inner products of each query with the candidates that are not itself.
+
+    Coordinates are added in stages. As soon as few candidates can still reach a query's k-th score,
+    these alone are computed in whole numbers; where nothing prunes, all stages run.
+    """
+    norms = lambda v: np.sqrt((v.astype(np.float64) ** 2).sum(1)).astype(np.float32)
+    lengths = norms(vectors)
     order = np.argsort(-lengths, kind="stable")
     ids, vectors, lengths = ids[order], vectors[order], lengths[order]
-    lead = max(1, vectors.shape[1] // 4)
-    turn = lambda v: ((t := v.astype(float) @ rotation)[:, :lead], np.sqrt((t[:, lead:] ** 2).sum(1)))
-    (query_lead, query_rest), (lead_part, rest) = turn(queries), turn(vectors)
-    query_lengths = np.sqrt((queries.astype(float) ** 2).sum(1))
-    slack = 1e-6 * (1 + query_lengths)
+    turned_queries, turned, query_lengths = (queries @ rotation).astype(np.float32), (vectors @ rotation).astype(np.float32), norms(queries)
+    size = vectors.shape[1]
+    stages = sorted({max(1, size // 4), max(1, size // 2), size})
+    rest = {end: (norms(turned_queries[:, end:]), norms(turned[:, end:])) for end in stages}
     best = TopK(len(queries), k)
     for start in range(0, len(ids), step):
         part = slice(start, start + step)
-        open_rows = np.flatnonzero(query_lengths * lengths[start] + slack * (1 + lengths[start]) >= best.least)
+        slack = 1e-5 * (query_lengths * lengths[start]) + 1e-3  # over the rounding error of the sums
+        open_rows = np.flatnonzero(query_lengths * lengths[start] + slack >= best.least)
         for rows in np.array_split(open_rows, max(1, -(-len(open_rows) // 512))):
-            if not len(rows):
-                continue
-            bound = query_lead[rows] @ lead_part[part].T + np.outer(query_rest[rows], rest[part])
-            able = (bound + slack[rows, None] * (1 + lengths[start]) >= best.least[rows, None]) & (query_ids[rows, None] != ids[None, part])
-            # The best leading parts are computed first, so that their scores thin out the others.
-            n = able.sum(1).max(initial=0)
-            if n > 4 * k:
-                first = np.argpartition(np.where(able, -bound, np.inf), k, axis=1)[:, :k]
-                q, c = np.repeat(np.arange(len(rows)), k), first.ravel()
-                q, c = q[able[q, c]], c[able[q, c]]
-                best.add(rows[q], ids[part][c], (queries[rows[q]] * vectors[part][c]).sum(1))
-                able[q, c] = False
-                able &= bound + slack[rows, None] * (1 + lengths[start]) >= best.least[rows, None]
+            least, begin, product = (best.least[rows] - slack[rows]).astype(np.float32), 0, np.float32(0)
+            for end in stages:
+                product = product + turned_queries[rows, begin:end] @ turned[part, begin:end].T
+                able = product + np.outer(rest[end][0][rows], rest[end][1][part]) >= least[:, None]
+                begin = end
+                if np.count_nonzero(able) < 0.01 * able.size:
+                    break
+            else:
+                if able.shape[1] > k + 1:  # one more, as the query may be among them
+                    floor = np.partition(product, -k - 1, axis=1)[:, -k - 1] if np.isneginf(least).any() else least
+                    able &= product >= np.maximum(least, floor - 2 * slack[rows])[:, None]
             q, c = np.nonzero(able)
-            for at in range(0, len(q), 1 << 16):
-                some_q, some_c = q[at:at + (1 << 16)], c[at:at + (1 << 16)]
-                best.add(rows[some_q], ids[part][some_c], (queries[rows[some_q]] * vectors[part][some_c]).sum(1))
+            for at in range(0, len(q), 1 << 18):
+                some_q, some_c = rows[q[at:at + (1 << 18)]], start + c[at:at + (1 << 18)]
+                other = query_ids[some_q] != ids[some_c]
+                some_q, some_c = some_q[other], some_c[other]
+                best.add(some_q, ids[some_c], np.einsum("ij,ij->i", queries[some_q], vectors[some_c]))
     return best
 
 
