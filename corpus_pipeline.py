@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from tessel.llm import byte_pairs, mixing, ngram_join, passage_dedup, quality_rules
 from tessel.llm.jobs import word_count
-from tessel.llm.tables import new_table
+from tessel.llm.tables import new_table, pin
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents that the voting rules find good."""
-    return quality_rules.judge(docs, quality_rules.fit_rules(docs)).where("quality.kept").drop("quality")
+    """Keeps documents that the voting rules find good; documents without an id go.
+
+    Texts are measured once, and the few numbers of each are joined back by id.
+    """
+    measured = pin(quality_rules.measure(docs.select("doc_id", "text")))
+    judged = quality_rules.judge(measured, quality_rules.fit_rules(measured))
+    return docs.join(judged.where("quality.kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
