@@ -158,15 +158,3 @@ def concat_ordered(first: DataFrame, second: DataFrame, order: Sequence[str], na
     """Ordered concatenation that keeps duplicates: ``first`` rows by ``order``, then ``second``'s."""
     tagged = first.withColumn("__part_of", F.lit(0)).unionByName(second.withColumn("__part_of", F.lit(1)))
     return with_seq(tagged, [], ["__part_of", *order], name).drop("__part_of")
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Broadcast a side whose size is checked against ``max_rows``; raise above it."""
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, above the broadcast bound {max_rows}")
-    return F.broadcast(df)
-
-
-def col_or(name: str | Column) -> Column:
-    return F.col(name) if isinstance(name, str) else name

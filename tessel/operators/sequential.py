@@ -65,6 +65,7 @@ ISVM_MODEL = T.StructType([
     T.StructField("line_no", T.LongType()),
     T.StructField("dual_coef", T.DoubleType()),
     T.StructField("intercept", T.DoubleType()),
+    T.StructField("origin", T.StringType()),
 ])
 
 
@@ -85,7 +86,8 @@ def incremental_svm(
     return. ``window=None`` keeps every support vector.
 
     ``output``: 'stats' (per batch n, n_correct, n_support), 'survivors' (support vectors kept
-    after expiry, with ages) or 'model' (the support vectors of each key's last model).
+    after expiry, with ages) or 'model' (the support vectors of each key's last model, each
+    'carried' from the step before or 'new' in the last batch).
     """
     key_field = df.schema[key]
     base = {"stats": ISVM_STATS, "survivors": ISVM_SURVIVORS, "model": ISVM_MODEL}[output]
@@ -101,13 +103,13 @@ def incremental_svm(
     def walk(batches):
         cur_key = None
         model = None
-        sv_x = sv_y = sv_seq = sv_line = None
+        sv_x = sv_y = sv_seq = sv_line = sv_carried = None
         out_rows: list[tuple] = []
         last_batch = None
         for (k, b), tbl in runs(batches, [key, "batch_id"]):
             if k != cur_key:
                 if output == "model" and cur_key is not None and model is not None:
-                    yield _model_rows(cur_key, last_batch, model, sv_line, schema)
+                    yield _model_rows(cur_key, last_batch, model, sv_line, sv_carried, schema)
                 cur_key, model, last_batch = k, None, None
                 sv_x = None
             n = tbl.num_rows
@@ -121,6 +123,7 @@ def incremental_svm(
                 model = svm.fit(x, y, kernel, C)
                 sup = model.support if model.constant is None else np.zeros(0, dtype=np.int64)
                 sv_x, sv_y, sv_seq, sv_line = x[sup], y[sup], seq[sup], line[sup]
+                sv_carried = np.zeros(len(sup), dtype=bool)
                 last_batch = b
                 continue
             pred = model.predict(x)
@@ -136,6 +139,7 @@ def incremental_svm(
             aline = np.concatenate([sv_line, line])
             model = svm.fit(ax, ay, kernel, C)
             sup = model.support if model.constant is None else np.zeros(0, dtype=np.int64)
+            sv_carried = sup < len(sv_x)
             sv_x, sv_y, sv_seq, sv_line = ax[sup], ay[sup], aseq[sup], aline[sup]
             last_batch = b
             if output == "stats":
@@ -144,7 +148,7 @@ def incremental_svm(
                 yield _batch(out_rows, schema)
                 out_rows = []
         if output == "model" and cur_key is not None and model is not None:
-            yield _model_rows(cur_key, last_batch, model, sv_line, schema)
+            yield _model_rows(cur_key, last_batch, model, sv_line, sv_carried, schema)
         if out_rows:
             yield _batch(out_rows, schema)
 
@@ -156,7 +160,7 @@ def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c)) for c in cols], names=schema.names)
 
 
-def _model_rows(key, batch, model: svm.SvmModel, lines, schema) -> pa.RecordBatch:
+def _model_rows(key, batch, model: svm.SvmModel, lines, carried, schema) -> pa.RecordBatch:
     n = len(model.coef)
     return pa.RecordBatch.from_arrays(
         [
@@ -165,6 +169,7 @@ def _model_rows(key, batch, model: svm.SvmModel, lines, schema) -> pa.RecordBatc
             pa.array(np.asarray(lines[:n], dtype=np.int64)),
             pa.array(model.coef.astype(np.float64)),
             pa.array([float(model.b)] * n, pa.float64()),
+            pa.array(np.where(carried[:n], "carried", "new").tolist(), pa.string()),
         ],
         names=schema.names,
     )

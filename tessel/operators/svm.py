@@ -140,6 +140,8 @@ def solve(K: np.ndarray, y: np.ndarray, C: float, eps: float = 1e-5, max_iter: i
                 ni, nj = 0.0, total
         G += Qi * (ni - ai) + Qj * (nj - aj)
         alpha[i], alpha[j] = ni, nj
+    else:
+        raise RuntimeError(f"no solution within {max_iter} steps for {n} rows")
     # Intercept: average over free variables, else the middle of the feasible interval.
     yG = y * G
     free = (alpha > 0) & (alpha < C)

@@ -1,35 +1,10 @@
-"""Shared plan helpers: table access, checked broadcasts and lineage cuts."""
+"""Access to the tables of a data folder."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ..session import checkpoint_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when a count proves it has at most ``max_rows`` rows.
-
-    Above the bound the plain DataFrame is returned, so the join falls back to a shuffle join
-    (with adaptive skew handling) instead of shipping an unbounded table to every executor.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def pin(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
-
-    Used where a costly intermediate is read more than once, and between sequential steps.
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

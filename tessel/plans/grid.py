@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from ..operators.knn import knn_join, majority_vote
 from ..operators.rows import assign_batches, batch_counts
 from ..sources import grid as source
-from .common import broadcast_if_small, pin, table
+from .common import table
 
 WINDOW = 1000
 BATCH = 500
 K = 9
-FEEDS_MAX_BROADCAST = 1_000_000
 
 
-def encoded_stream(spark: SparkSession, base: str, keep: bool = True) -> tuple[DataFrame, DataFrame]:
+def encoded_stream(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(encoded stream with exchange, quarantine) from the raw feed tables."""
     stream, quarantine = source.load_stream(table(spark, base, "grid_ticks"), table(spark, base, "grid_labels"))
     # The stream is already materialised by the numbering step; nothing to pin again.
@@ -33,7 +32,7 @@ def encoded_stream(spark: SparkSession, base: str, keep: bool = True) -> tuple[D
 
 def stream_load(spark: SparkSession, base: str) -> DataFrame:
     """The encoded labelled stream: feed_id, line_no, seq, features, label."""
-    stream, _ = encoded_stream(spark, base, keep=False)
+    stream, _ = encoded_stream(spark, base)
     return stream.select("feed_id", "line_no", "seq", "features", "label")
 
 
@@ -54,12 +53,12 @@ def split(stream: DataFrame, window: int = WINDOW, batch: int = BATCH) -> DataFr
 
 
 def stream_split(spark: SparkSession, base: str, window: int = WINDOW, batch: int = BATCH) -> DataFrame:
-    stream, _ = encoded_stream(spark, base, keep=False)
+    stream, _ = encoded_stream(spark, base)
     return split(stream, window, batch).select("feed_id", "line_no", "seq", "batch_id")
 
 
 def batch_sizes(spark: SparkSession, base: str, window: int = WINDOW, batch: int = BATCH) -> DataFrame:
-    stream, _ = encoded_stream(spark, base, keep=False)
+    stream, _ = encoded_stream(spark, base)
     return batch_counts(split(stream, window, batch), ["feed_id"])
 
 
@@ -71,7 +70,7 @@ def memory_rows(stream: DataFrame, window: int = WINDOW, batch: int = BATCH) ->
     """
     sizes = stream.groupBy("feed_id").agg(F.count(F.lit(1)).alias("__n"))
     last = F.when(F.col("__n") > window, F.floor((F.col("__n") - 1 - window) / batch))
-    feeds = broadcast_if_small(sizes.select("feed_id", last.cast("long").alias("__last")), FEEDS_MAX_BROADCAST)
+    feeds = sizes.select("feed_id", last.cast("long").alias("__last"))
     s = F.col("seq")
     lo = F.greatest(F.lit(0).cast("long"), F.floor((s - window) / batch).cast("long") + 1)
     hi = F.least(F.col("__last"), F.floor(s / batch).cast("long"))
@@ -83,7 +82,7 @@ def memory_rows(stream: DataFrame, window: int = WINDOW, batch: int = BATCH) ->
 
 
 def sliding_memory(spark: SparkSession, base: str, window: int = WINDOW, batch: int = BATCH) -> DataFrame:
-    stream, _ = encoded_stream(spark, base, keep=False)
+    stream, _ = encoded_stream(spark, base)
     return memory_rows(stream, window, batch).select("feed_id", "batch_id", "line_no", "seq")
 
 

@@ -27,10 +27,6 @@ K = 9
 LOCAL_K = 7
 FIT_KERNEL = svm.Kernel("rbf", gamma=3.0)
 FIT_C = 1.0
-# Features are unscaled and files mix magnitudes, so the carry-over fit uses the same RBF
-# kernel as the per-file fit; a high-cost polynomial kernel is ill-conditioned on such data.
-CARRY_KERNEL = FIT_KERNEL
-CARRY_C = FIT_C
 
 
 def raw(spark: SparkSession, base: str) -> DataFrame:
@@ -87,6 +83,13 @@ def batches(spark, base, batch: int = BATCH) -> DataFrame:
     return assign_batches(sequenced(spark, base), batch).select("file_path", "line_no", "seq", "batch_id")
 
 
+def shuffled_batches(spark, base, batch: int = BATCH, seed: int = 0) -> DataFrame:
+    """Batches of B rows in an order that depends on the seed and each row's place alone."""
+    drawn = rows_of(spark, base).select("file_path", "line_no", F.xxhash64(F.lit(seed), "file_path", "line_no").alias("draw"))
+    ordered = with_seq(drawn, ["file_path"], ["draw", "line_no"], "seq")
+    return assign_batches(ordered, batch).select("file_path", "line_no", "seq", "batch_id")
+
+
 def _cells(rows: DataFrame) -> DataFrame:
     return rows.select("file_path", "line_no", F.posexplode("features").alias("column_index", "value")).withColumn(
         "column_index", F.col("column_index").cast("int")
@@ -209,12 +212,13 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def _fit_file(kernel: svm.Kernel, C: float):
+def _fit_file(kernel: svm.Kernel, C: float, max_rows: int):
     def fit(tbl: pa.Table) -> pa.Table:
         n = tbl.num_rows
         x = arrow_matrix(tbl.column("features"), n)
         y = np.asarray(tbl.column("label").to_numpy(zero_copy_only=False), dtype=bool)
-        model = svm.fit(x, y, kernel, C)
+        chosen = np.arange(n) if n <= max_rows else np.sort(np.random.default_rng(0).choice(n, max_rows, replace=False))
+        model = svm.fit(x[chosen], y[chosen], kernel, C)
         dec = model.decision(x)
         return pa.Table.from_arrays(
             [tbl.column("file_path"), tbl.column("line_no"), pa.array(dec, pa.float64(), mask=np.isnan(dec)), pa.array(model.predict(x))],
@@ -224,10 +228,13 @@ def _fit_file(kernel: svm.Kernel, C: float):
     return fit
 
 
-def svm_fit(spark, base, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C) -> DataFrame:
-    """Decision value and prediction of a C-SVM fitted on each file's valid rows."""
+def svm_fit(spark, base, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C, max_rows: int = svm.MAX_FIT_ROWS) -> DataFrame:
+    """Decision value and prediction of every valid row by a C-SVM fitted on its file.
+
+    A file with more than ``max_rows`` valid rows is fitted on a random choice of that many.
+    """
     rows = rows_of(spark, base).select("file_path", "line_no", "features", "label")
-    return spread(rows, ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C), FIT_SCHEMA)
+    return spread(rows, ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C, max_rows), FIT_SCHEMA)
 
 
 def svm_train_accuracy(spark, base) -> DataFrame:
@@ -238,49 +245,20 @@ def svm_train_accuracy(spark, base) -> DataFrame:
     )
 
 
-SV_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("origin", T.StringType()),
-    T.StructField("dual_coef", T.DoubleType()),
-])
+def _folded_svm(spark, base, batch: int, kernel: svm.Kernel, C: float) -> DataFrame:
+    """Support vectors of each file's last model after folding over all its batches of B rows."""
+    first = F.col("seq") < batch
+    tagged = sequenced(spark, base).withColumn("batch_id", F.when(~first, F.floor(F.col("seq") / batch)).cast("long"))
+    model = incremental_svm(tagged, "file_path", kernel, C, window=None, output="model")
+    return model.withColumn("batch_id", F.greatest("batch_id", F.lit(0).cast("long")))
 
 
-def svm_support_vectors(spark, base, batch: int = BATCH, kernel: svm.Kernel = CARRY_KERNEL, C: float = CARRY_C) -> DataFrame:
-    """Fit on each file's first batch, then on its support vectors plus the second batch.
+def svm_support_vectors(spark, base, batch: int = BATCH, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C) -> DataFrame:
+    """The support vectors of each file's last fit, on earlier support vectors plus the last batch.
 
-    Lists the second model's support vectors in input order (carried ones first), tagged
-    'carried' or 'new', with their dual coefficients y·alpha.
+    Each is tagged 'carried' or 'new' and has its dual coefficient y·alpha.
     """
-    b = assign_batches(sequenced(spark, base), batch).where(F.col("batch_id") <= 1)
-
-    def fit_two(tbl: pa.Table) -> pa.Table:
-        tbl = tbl.sort_by([("seq", "ascending")])
-        bid = np.asarray(tbl.column("batch_id").to_numpy())
-        x = arrow_matrix(tbl.column("features"), tbl.num_rows)
-        y = np.asarray(tbl.column("label").to_numpy(zero_copy_only=False), dtype=bool)
-        line = np.asarray(tbl.column("line_no").to_numpy(), dtype=np.int64)
-        first, second = bid == 0, bid == 1
-        m1 = svm.fit(x[first], y[first], kernel, C)
-        carried = np.flatnonzero(first)[m1.support] if m1.constant is None else np.zeros(0, dtype=np.int64)
-        idx = np.concatenate([carried, np.flatnonzero(second)])
-        if not second.any():
-            idx = carried
-            m2 = m1
-            sup = np.arange(len(carried))
-        else:
-            m2 = svm.fit(x[idx], y[idx], kernel, C)
-            sup = m2.support if m2.constant is None else np.zeros(0, dtype=np.int64)
-        origin = np.where(sup < len(carried), "carried", "new")
-        coef = m2.coef if m2.constant is None else np.zeros(0)
-        path = tbl.column("file_path")[0].as_py()
-        return pa.Table.from_arrays(
-            [pa.array([path] * len(sup)), pa.array(line[idx][sup]), pa.array(origin.tolist(), pa.string()), pa.array(coef, pa.float64())],
-            names=SV_SCHEMA.names,
-        )
-
-    b = spread(b.select("file_path", "line_no", "seq", "batch_id", "features", "label"), ["file_path"])
-    return b.groupBy("file_path").applyInArrow(fit_two, SV_SCHEMA)
+    return _folded_svm(spark, base, batch, kernel, C).select("file_path", "line_no", "origin", "dual_coef")
 
 
 def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C) -> DataFrame:
@@ -290,9 +268,7 @@ def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel =
     support vectors carried from the previous step. Returns file_path, batch_id (last batch),
     line_no, dual_coef and intercept.
     """
-    s = sequenced(spark, base)
-    tagged = s.withColumn("batch_id", F.when(F.col("seq") >= batch, F.floor((F.col("seq") - batch) / batch)).cast("long"))
-    return incremental_svm(tagged, "file_path", kernel, C, window=None, output="model")
+    return _folded_svm(spark, base, batch, kernel, C).drop("origin")
 
 
 CASCADE_UNITS = 2

@@ -29,7 +29,7 @@ def load(images: DataFrame, labels: Sequence[int] = DEFAULT_LABELS) -> tuple[Dat
     """
     labels = [int(x) for x in labels]
     checked = validity(images)
-    quarantine = checked.where(F.col("reason").isNotNull()).select("image_id", "reason")
+    quarantine = checked.where(F.col("reason").isNotNull()).select("image_id", "split", "reason")
     valid = checked.where(F.col("reason").isNull())
     if OTHER in labels:
         valid = valid.withColumn("label", F.when(F.col("label").isin(labels), F.col("label")).otherwise(F.lit(OTHER)))

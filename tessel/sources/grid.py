@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..operators.encoding import fit_cyclical
 from ..operators.rows import with_seq
-from ..plans.common import broadcast_if_small
 
 KEY = ["feed_id", "line_no"]
 # Raw columns 3, 5, 6, 7 and 8 are used as they are; column 2 (day) is encoded cyclically;
@@ -20,11 +19,6 @@ KEY = ["feed_id", "line_no"]
 PLAIN_FEATURES = ["period", "demand_a", "price_b", "demand_b", "transfer"]
 REQUIRED = ["day", *PLAIN_FEATURES]
 N_FEATURES = 2 + len(PLAIN_FEATURES)
-ENCODER_MAX_ROWS = 100_000
-
-
-def read_ticks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
 
 def earliest_copy(df: DataFrame, keys=KEY, ts: str = "received_at") -> DataFrame:
@@ -65,7 +59,7 @@ def _any_null(cols) -> Column:
 
 def encode_pairs(paired: DataFrame, encoder: DataFrame) -> DataFrame:
     """Accepted pairs with their 7 features; the encoder is small and broadcast after a size check."""
-    enc = broadcast_if_small(encoder.select("day", F.col("sin").alias("__sin"), F.col("cos").alias("__cos")), ENCODER_MAX_ROWS)
+    enc = encoder.select("day", F.col("sin").alias("__sin"), F.col("cos").alias("__cos"))
     ok = paired.where(F.col("reason").isNull())
     feats = F.array(F.col("__sin"), F.col("__cos"), *[F.col(c).cast("double") for c in PLAIN_FEATURES])
     return ok.join(enc, "day", "left").select(

@@ -24,20 +24,23 @@ def name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def has_extension(extension: str) -> Column:
+    return F.upper(name_of(F.col("path"))).endswith("." + extension.upper())
+
+
+def stem_of(path: Column, extension: str) -> Column:
+    name = name_of(path)
+    return F.substring(name, F.lit(1), F.length(name) - F.lit(len(extension) + 1))
+
+
 def listing(files: DataFrame, extension: str = "tif") -> DataFrame:
     """Files whose name ends with '.' + extension, ignoring case: path, folder, stem.
 
     Not recursive: a file belongs only to the folder that directly holds it. Names starting
     with '.' or '_' are listed like any other, and so are files that failed to decode.
     """
-    name = name_of(F.col("path"))
-    suffix = "." + extension.upper()
-    matched = files.where(F.upper(name).endswith(suffix))
-    return matched.select(
-        "path",
-        folder_of(F.col("path")).alias("folder"),
-        F.expr(f"substring(regexp_extract(path, '([^/]*)$', 1), 1, length(regexp_extract(path, '([^/]*)$', 1)) - {len(suffix)})").alias("stem"),
-    )
+    path = F.col("path")
+    return files.where(has_extension(extension)).select("path", folder_of(path).alias("folder"), stem_of(path, extension).alias("stem"))
 
 
 def grey(data: bytes, height: int, width: int, channels: int) -> np.ndarray:
@@ -108,10 +111,8 @@ def grey_images(files: DataFrame, side: int | None = None) -> DataFrame:
 
 
 def load_folder(files: DataFrame, side: int = 128, extension: str = "tif") -> tuple[DataFrame, DataFrame]:
-    """(image set, quarantine): matching files as side × side grey images, one set per folder."""
-    listed = listing(files, extension)
-    joined = files.join(listed, "path")
-    quarantine = joined.where(F.col("height") <= 0).select("path", F.lit("not_decoded").alias("reason"))
-    images = grey_images(joined.where(F.col("height") > 0), side)
-    out = images.join(listed, "path").select("path", "folder", "stem", "height", "width", "pixels")
-    return out, quarantine
+    """(image set, quarantine): matching files as side × side grey images, and those that did not decode."""
+    path = F.col("path")
+    images = grey_images(files.where(has_extension(extension)), side)
+    images = images.select("path", folder_of(path).alias("folder"), stem_of(path, extension).alias("stem"), "height", "width", "pixels")
+    return images, listing(files.where("height <= 0"), extension)

@@ -11,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..plans.common import broadcast_if_small
-
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 TARGET = "target"
-HEADERS_MAX_BROADCAST = 50_000
 
 
 def _is_number(c: Column) -> Column:
@@ -26,7 +23,7 @@ def _is_number(c: Column) -> Column:
 def lines_of(raw: DataFrame) -> DataFrame:
     """One row per (file, line) with one trailing carriage return removed."""
     return raw.dropDuplicates(["file_path", "line_no"]).select(
-        "file_path", "line_no", F.regexp_replace("line", "\r$", "").alias("text")
+        "file_path", "line_no", F.regexp_replace("line", r"\r\z", "").alias("text")
     )
 
 
@@ -44,7 +41,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def parse(raw: DataFrame) -> DataFrame:
     """Every non-empty data line with ``reason`` (null when valid), ``features`` and ``label``."""
     lines = lines_of(raw)
-    hdr = broadcast_if_small(headers(lines), HEADERS_MAX_BROADCAST)
+    hdr = headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("text") != ""))
     cells = F.split("text", "\t", -1)
     d = data.join(hdr, "file_path", "left").withColumn("cells", cells)

@@ -292,3 +292,41 @@ def test_resize_laws():
     assert np.allclose(resize(img, 6, 6, 6), img)
     assert np.allclose(resize(np.full(20, 0.3), 4, 5, 7), 0.3)
     assert np.allclose(grey(bytes([51] * 12), 2, 2, 3), 51 / 255)
+
+
+def test_scans_keep_colours_apart_and_align_pixel_centres():
+    from tessel.sources.scans import grey, resize
+
+    # One red and one blue pixel, in blue-green-red order.
+    assert np.allclose(grey(bytes([0, 0, 255, 255, 0, 0]), 1, 2, 3), [0.299, 0.114])
+    grown = resize(np.array([0.0, 1.0, 2.0, 3.0]), 2, 2, 4).reshape(4, 4)
+    assert np.allclose(grown[0], [0, 0.25, 0.75, 1]) and np.allclose(grown[:, 0], [0, 0.5, 1.5, 2])
+
+
+def test_file_jobs_use_every_row(spark, small):
+    """The last model of each file comes from its last batch, however many there are."""
+    from tessel.plans import tsv
+
+    batches = {r.file_path: r.last for r in tsv.batches(spark, small, 20).groupBy("file_path").agg(F.max("batch_id").alias("last")).collect()}
+    model = tsv.incremental_svm_model(spark, small, 20).groupBy("file_path").agg(F.max("batch_id").alias("last")).collect()
+    assert model and all(batches[r.file_path] == r.last for r in model)
+    assert max(batches.values()) > 2
+    found = tsv.svm_support_vectors(spark, small, 20)
+    assert {r.origin for r in found.select("origin").distinct().collect()} == {"carried", "new"}
+
+
+def test_shuffled_batches_are_a_permutation_that_the_seed_fixes(spark, small):
+    from tessel.plans import tsv
+
+    draws = [tsv.shuffled_batches(spark, small, seed=s).toPandas().sort_values(["file_path", "line_no"]).reset_index(drop=True) for s in (1, 1, 2)]
+    assert draws[0].equals(draws[1]) and not draws[0].equals(draws[2])
+    for _, rows in draws[0].groupby("file_path"):
+        assert sorted(rows.seq) == list(range(len(rows))) and (rows.batch_id == rows.seq // 100).all()
+
+
+def test_quarantine_and_load_cover_every_scan_and_image(spark, small):
+    from tessel.plans import digits, scans
+
+    listed = scans.folder_listing(spark, small).count()
+    assert scans.folder_load(spark, small, 4).count() + scans.folder_quarantine(spark, small).count() == listed
+    assert digits.set_load(spark, small, (*range(10), -1)).count() + digits.set_quarantine(spark, small).count() == spark.read.parquet(f"{small}/digit_images.parquet").count()
