@@ -1,6 +1,6 @@
 """Removes byte strings that occurred earlier in a corpus, with suffix arrays over shards of contexts.
 
-1. In every stretch of `length` bytes the place with the least hash of `length` / 2 bytes is an anchor.
+1. In every stretch of `length` bytes the place with the least hash of `length` / 3 bytes is an anchor.
    Equal stretches choose the same place, so two copies of a string always share an anchor.
 2. Around each anchor that occurs twice or more lies the context that strings with this anchor can
    reach. Of contexts that are equal throughout, all but the earliest go at once.
@@ -21,7 +21,8 @@ from tessel.llm.passage_dedup import PLACES, places, repeated
 from tessel.llm.words import _BYTE, mix, range_hashes, slices
 
 SHARD_BYTES = 1 << 20
-CONTEXTS = "key long, context long, settled boolean, doc_id long, start int, stop int, bytes binary"
+CONTEXTS = "key long, context long, settled boolean, doc_id long, start int, stop int"
+CONTENTS = "key long, doc_id long, start int, bytes binary"
 SPANS = "doc_id long, start int, stop int"
 
 
@@ -36,7 +37,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
     head = np.zeros(n, np.uint64)
     for k in range(7):  # nine bits each, as the end of the data is a value of its own
         head = (head << np.uint64(9)) | padded[k:n + k]
-    order = np.argsort(head, kind="stable")
+    order = np.argsort(head)
     new = np.ones(n, bool)
     new[1:] = head[order[1:]] != head[order[:-1]]
     rank = np.zeros(n, np.int64)
@@ -49,7 +50,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
             return order
         part = order[tied]
         group, following = rank[part], np.where(part + known < n, rank[np.minimum(part + known, n - 1)], -1)
-        by = np.lexsort((following, group))
+        by = np.argsort(group * (n + 1) + following + 1)
         order[tied] = part[by]
         group, following = group[by], following[by]
         new[tied] = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
@@ -131,9 +132,9 @@ def least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return place
 
 
-def _half_hashes(part, length: int) -> np.ndarray:
-    starts = np.arange(max(0, len(part.data) - length // 2 + 1))
-    return range_hashes(_BYTE[part.data], starts, starts + length // 2)
+def _anchor_hashes(part, length: int) -> np.ndarray:
+    starts = np.arange(max(0, len(part.data) - length // 3 + 1))
+    return range_hashes(_BYTE[part.data], starts, starts + length // 3)
 
 
 def _anchors(length: int):
@@ -143,8 +144,8 @@ def _anchors(length: int):
             for part in slices(batch.column(1), 1 << 20):
                 if len(part.data) < length:
                     continue
-                hashes = _half_hashes(part, length)
-                place = least_places((hashes >> np.uint64(32)).astype(np.uint32), length - length // 2 + 1)
+                hashes = _anchor_hashes(part, length)
+                place = least_places((hashes >> np.uint64(32)).astype(np.uint32), length - length // 3 + 1)
                 row = np.repeat(np.arange(part.rows), np.diff(part.bounds))
                 fits = np.arange(len(place)) + length <= part.bounds[1:][row[:len(place)]]
                 chosen = np.zeros(len(hashes), bool)
@@ -157,7 +158,7 @@ def _anchors(length: int):
 
 def _contexts(length: int):
     """The context of every repeated anchor; equal ones in a slice stand behind their earliest."""
-    half = length // 2
+    third = length // 3
 
     def run(batches):
         for batch in batches:
@@ -167,9 +168,9 @@ def _contexts(length: int):
                 lists = batch.column(2).slice(part.first, part.rows)
                 row = np.repeat(np.arange(part.rows), lists.value_lengths().to_numpy(zero_copy_only=False))
                 at = part.bounds[row] + lists.flatten().to_numpy(zero_copy_only=False)
-                start, stop = np.maximum(at - (length - half), part.bounds[row]), np.minimum(at + length, part.bounds[row + 1])
+                start, stop = np.maximum(at - (length - third), part.bounds[row]), np.minimum(at + length, part.bounds[row + 1])
                 values = _BYTE[part.data]
-                key = range_hashes(values, at, at + half)
+                key = range_hashes(values, at, at + third)
                 context = mix(range_hashes(values, start, stop) + (at - start).astype(np.uint64))
                 doc = ids[part.first + row]
                 order = np.lexsort((at, doc, context, key))
@@ -179,23 +180,35 @@ def _contexts(length: int):
                 settled = np.zeros(len(at), bool)
                 settled[order] = (doc[order] != doc[earliest]) | (start[order] - part.bounds[row[order]] != start[earliest] - part.bounds[row[earliest]])
                 spread = mix(context + at.astype(np.uint64) + mix(doc.astype(np.uint64)))
-                sizes = np.where(settled, 0, stop - start)
-                bounds = np.concatenate([[0], np.cumsum(sizes)])
-                source = np.repeat(start - bounds[:-1], sizes) + np.arange(bounds[-1])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.where(settled, spread, key).view(np.int64)), pa.array(context.view(np.int64)), pa.array(settled), pa.array(doc),
                     pa.array((start - part.bounds[row]).astype(np.int32)), pa.array((stop - part.bounds[row]).astype(np.int32)),
-                    pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(part.data[source])]),
-                ], ["key", "context", "settled", "doc_id", "start", "stop", "bytes"])
+                ], ["key", "context", "settled", "doc_id", "start", "stop"])
     return run
 
 
+def _contents(batches):
+    """The bytes of the contexts that have to be compared."""
+    for batch in batches:
+        batch = batch.filter(batch.column(2).is_valid())
+        for part in slices(batch.column(1)):
+            lists = batch.column(2).slice(part.first, part.rows)
+            row = np.repeat(np.arange(part.rows), lists.value_lengths().to_numpy(zero_copy_only=False))
+            key, start, stop = (lists.flatten().field(i) for i in range(3))
+            begin = part.bounds[row] + start.to_numpy()
+            sizes = stop.to_numpy().astype(np.int64) - start.to_numpy()
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            source = np.repeat(begin - bounds[:-1], sizes) + np.arange(bounds[-1])
+            content = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(part.data[source])])
+            yield pa.RecordBatch.from_arrays([key, batch.column(0).take(pa.array(part.first + row)), start, content], ["key", "doc_id", "start", "bytes"])
+
+
 def _spans(doc, start, stop) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(np.asarray(start, np.int32)), pa.array(np.asarray(stop, np.int32))], ["doc_id", "start", "stop"])
 
 
 def _compare(length: int):
-    """Spans to remove: whole contexts that came before, and late strings where contexts differ."""
+    """The strings to remove from different contexts of the same anchors, given in the order of keys."""
     def run(batches):
         waiting, size = [], 0  # rows of the shard being filled
         spanning = []  # finished shards that hold the key which the next row may go on with
@@ -216,10 +229,7 @@ def _compare(length: int):
                 yield _spans(doc, start, start + length)
 
         for batch in batches:
-            known = batch.filter(batch.column(4).is_null())
-            yield _spans(known.column(1), known.column(2), known.column(3))
-            open_rows = batch.filter(batch.column(4).is_valid())
-            for key, doc, start, content in zip(*(open_rows.column(i).to_pylist() for i in (0, 1, 2, 4))):
+            for key, doc, start, content in zip(*(column.to_pylist() for column in batch.columns)):
                 if size >= SHARD_BYTES:
                     yield from finish(key)
                 waiting.append((key, content, doc, start))
@@ -257,13 +267,15 @@ def remove_earlier_strings(docs: DataFrame, id_column: str = "doc_id", text_colu
     """
     placed = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     anchors = repeated(placed.where("doc_id is not null").mapInArrow(_anchors(length), PLACES), "anchors")
-    texts = placed.repartition("doc_id")  # both joins are outer, so that they read this one exchange
+    texts = placed.repartition("doc_id")  # all joins are outer, so that they read this one exchange
     rows = texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(_contexts(length), CONTEXTS).repartition("key")
     alike = Window.partitionBy("key", "context").orderBy("doc_id", "start")
     kinds = F.count_if((F.col("nth") == 1) & ~F.col("settled")).over(Window.partitionBy("key"))
     judged = rows.withColumn("nth", F.rank().over(alike)).withColumn("kinds", kinds)
-    judged = judged.where("settled or nth > 1 or kinds > 1").select(
-        "key", "doc_id", "start", "stop", F.when(~F.col("settled") & (F.col("nth") == 1), F.col("bytes")).alias("bytes"))
-    spans = judged.mapInArrow(_compare(length), SPANS).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    late = judged.where("settled or nth > 1").select("doc_id", "start", "stop")
+    differing = judged.where("not settled and nth = 1 and kinds > 1").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "stop")).alias("contexts"))
+    contents = texts.join(differing, "doc_id", "left").select("doc_id", "text", "contexts").mapInArrow(_contents, CONTENTS)
+    compared = contents.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(length), SPANS)
+    spans = late.unionAll(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

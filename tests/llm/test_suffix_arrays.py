@@ -58,8 +58,8 @@ def test_small_shards_give_the_same_spans(monkeypatch):
     import pyarrow as pa
 
     texts = [t.encode() for _, t in made_up_texts(6) if t and len(t) > 120]
-    rows = pa.RecordBatch.from_arrays([pa.array([k // 20 for k in range(len(texts))]), pa.array(range(len(texts))), pa.array([0] * len(texts), pa.int32()),
-                                       pa.array([len(t) for t in texts], pa.int32()), pa.array(texts)], ["key", "doc_id", "start", "stop", "bytes"])
+    rows = pa.RecordBatch.from_arrays([pa.array([k // 20 for k in range(len(texts))]), pa.array(range(len(texts))), pa.array([0] * len(texts), pa.int32()), pa.array(texts)],
+                                      ["key", "doc_id", "start", "bytes"])
     found = {}
     for size in (700, 1 << 20):
         monkeypatch.setattr(suffix_arrays, "SHARD_BYTES", size)
