@@ -207,6 +207,15 @@ def _spans(doc, start, stop) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), pa.array(np.asarray(start, np.int32)), pa.array(np.asarray(stop, np.int32))], ["doc_id", "start", "stop"])
 
 
+def _runs(doc: np.ndarray, start: np.ndarray, length: int) -> pa.RecordBatch:
+    """The spans of strings of `length` bytes; strings that start one after the other make one span."""
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order]
+    new = np.ones(len(doc) + 1, bool)
+    new[1:-1] = (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + 1)
+    return _spans(doc[new[:-1]], start[new[:-1]], start[new[1:]] + length)
+
+
 def _compare(length: int):
     """The strings to remove from different contexts of the same anchors, given in the order of keys."""
     def run(batches):
@@ -225,8 +234,9 @@ def _compare(length: int):
                 spanning = [*spanning, shard] if keys[0] == keys[-1] else [shard]
             waiting, size = [], 0
             late, shard.late = shard.late, []
-            for doc, start in late:
-                yield _spans(doc, start, start + length)
+            doc, start = (np.concatenate(part) for part in zip(*late))
+            if len(doc):
+                yield _runs(doc, start, length)
 
         for batch in batches:
             for key, doc, start, content in zip(*(column.to_pylist() for column in batch.columns)):

@@ -63,7 +63,8 @@ def test_small_shards_give_the_same_spans(monkeypatch):
     found = {}
     for size in (700, 1 << 20):
         monkeypatch.setattr(suffix_arrays, "SHARD_BYTES", size)
-        spans = [(d, s) for b in suffix_arrays._compare(100)(iter([rows])) for d, s in zip(b["doc_id"].to_pylist(), b["start"].to_pylist())]
+        batches = list(suffix_arrays._compare(100)(iter([rows])))
+        spans = [(d, at) for b in batches for d, s, e in zip(*(b[c].to_pylist() for c in ("doc_id", "start", "stop"))) for at in range(s, e)]
         by_key = {}
         for d, s in spans:
             by_key.setdefault(d // 20, set()).add((d, s))
