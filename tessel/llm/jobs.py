@@ -83,7 +83,7 @@ def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Mixes `documents` over length, language and source with flattened weights and up to four epochs."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", F.when(F.octet_length("text") >= 4000, "long").otherwise("short").alias("domain"), "lang", "source", word_count().alias("n_words"))
-    return mixing.mix(docs, ["domain", "lang", "source"], F.col("n_words"), weight=F.pow("tokens", F.lit(0.7)))
+    return mixing.mix(pin(docs), ["domain", "lang", "source"], F.col("n_words"), weight=F.pow("tokens", F.lit(0.7)))
 
 
 def text_grades(spark: SparkSession, folder: str) -> DataFrame:
