@@ -1,15 +1,17 @@
 """Byte-level BPE over a corpus: every distinct pre-token is encoded once, wherever it occurs.
 
-Texts are dealt into chunks. A chunk's pre-tokens keep their positions there, and only its distinct
-ones travel: equal ones from all chunks meet, are encoded once, and their ids go back to the chunks
-that asked, where the documents are put together by position. Decoding looks every id up in the
-token-byte table, which has as many rows as the vocabulary and so is safe to send to all tasks.
+Texts are cut into pre-tokens once and gathered in chunks. A chunk keeps the positions of its
+pre-tokens as numbers, and only its distinct ones travel, dealt into buckets by their hash: equal ones
+from all chunks meet in a bucket, are encoded once, and their ids go back to the chunks that asked,
+where the documents are put together by position. Decoding looks every id up in the token-byte table,
+which has as many rows as the vocabulary and so is safe to send to all tasks.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +20,20 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.llm.tables import pin
+
 #: How a text is cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Text of a chunk; a longer text makes a chunk of its own.
 CHUNK_BYTES = 16 << 20
+#: Text of the corpus for each bucket of distinct pre-tokens.
+BUCKET_BYTES = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -34,69 +42,99 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts travel compressed."""
-    press = zstandard.ZstdCompressor(level=3, write_checksum=False, write_content_size=True)
-    for batch in batches:
-        texts = batch.column(1).cast(pa.large_string()).fill_null("")
-        packed = pa.array([press.compress(t.as_buffer()) for t in texts], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column(0), packed, batch.column(2)], ["row", "packed", "chunk"])
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed byte by byte of their size, as the high bytes are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
 
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
-def _pretokens(packed: pa.Array) -> Iterator[list[str]]:
-    find, press = regex.compile(SPLIT).findall, zstandard.ZstdDecompressor()
-    for text in packed:
-        yield find(press.decompress(text.as_py()).decode())
 
+class _Chunk:
+    """Documents as numbers of their pre-tokens, which are numbered as they first appear."""
 
-def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct pre-tokens of every chunk in a partition, numbered as they first appear."""
-    chunk, words = None, {}
+    def __init__(self):
+        self.rows, self.texts, self.numbers, self.size = [], [], {}, 0
 
-    def out():
+    def add(self, row: pa.Array, size: int, found: list[str]) -> None:
+        for word in dict.fromkeys(found):
+            self.numbers.setdefault(word, len(self.numbers))
+        self.rows.append(row)
+        self.texts.append(np.fromiter(map(self.numbers.__getitem__, found), np.uint32, len(found)))
+        self.size += size
+
+    def record(self, name: int, n_buckets: int) -> pa.RecordBatch:
+        words = [word.encode() for word in self.numbers]
+        bucket = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % np.uint32(n_buckets)
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        asked = []
+        for number, part in zip(used.tolist(), np.split(order, first[1:])):
+            own = [words[i] for i in part.tolist()]
+            asked.append({"bucket": number, "sizes": _pack([len(w) for w in own]), "words": zstandard.compress(b"".join(own))})
+        sizes = np.array([len(t) for t in self.texts], np.uint32)
+        rows = pa.ListArray.from_arrays(pa.array([0, len(self.rows)], pa.int32()), pa.concat_arrays(self.rows))
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(words), pa.string()), pa.array([chunk] * len(words), pa.int32()), pa.array(range(len(words)), pa.int32())], ["word", "chunk", "number"])
+            [pa.array([name], pa.int64()), rows, *(pa.array([_pack(x)], pa.binary()) for x in (sizes, np.concatenate(self.texts), bucket)),
+             pa.array([asked], pa.list_(pa.struct([("bucket", pa.int32()), ("sizes", pa.binary()), ("words", pa.binary())])))],
+            ["chunk", "rows", "sizes", "numbers", "buckets", "asked"])
 
-    for batch in batches:
-        for own, found in zip(batch.column(2).to_pylist(), _pretokens(batch.column(1))):
-            if own != chunk:
-                if words:
-                    yield out()
-                chunk, words = own, {}
-            words.update(dict.fromkeys(found))
-    if words:
-        yield out()
+
+def _chunks(n_buckets: int):
+    def run(batches):
+        find, chunk, name = regex.compile(SPLIT).findall, _Chunk(), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            rows, texts = batch.columns
+            for i, size in enumerate(pc.binary_length(texts).fill_null(0).to_pylist()):
+                if chunk.rows and chunk.size + size > CHUNK_BYTES:
+                    yield chunk.record(name, n_buckets)
+                    chunk, name = _Chunk(), name + 1
+                chunk.add(rows.slice(i, 1), size, find(texts[i].as_py() or ""))
+        if chunk.rows:
+            yield chunk.record(name, n_buckets)
+    return run
 
 
 def _encode(ranks):
-    """Encodes each word once: the rows of a partition are sorted, so equal words follow each other."""
+    """Encodes each word of a bucket once; the rows of a partition are sorted by bucket."""
     def run(batches):
         coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
-        last, code = None, b""
+        last, codes = None, {}
         for batch in batches:
-            ids = []
-            for word in batch.column(0).to_pylist():
-                if word != last:
-                    last, code = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
-                ids.append(code)
-            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), pa.array(ids, pa.binary())], ["chunk", "number", "ids"])
+            for chunk, bucket, sizes, words in zip(*(column.to_pylist() for column in batch.columns)):
+                if bucket != last:
+                    last, codes = bucket, {}
+                words, stops = zstandard.decompress(words), np.cumsum(_unpack(sizes), dtype=np.int64).tolist()
+                found = []
+                for start, stop in zip([0, *stops], stops):
+                    word = words[start:stop]
+                    if word not in codes:
+                        codes[word] = np.array(coder.encode_ordinary(word.decode()), "<u4").tobytes()
+                    found.append(codes[word])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk], pa.int64()), pa.array([bucket], pa.int32()), pa.array([_pack([len(c) // 4 for c in found])], pa.binary()),
+                     pa.array([_pack(np.frombuffer(b"".join(found), "<u4"))], pa.binary())], ["chunk", "bucket", "n_ids", "ids"])
     return run
 
 
-def _reassemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-    """The ids of every document of a chunk, in the order of its pre-tokens.
-
-    Texts are read in the order in which their pre-tokens were numbered.
-    """
-    texts = texts.take(pc.sort_indices(texts["packed"]))
-    codes = iter(words["ids"].take(pc.sort_indices(words["number"])).to_pylist())
-    ids, rows = {}, []
-    for found in _pretokens(texts["packed"]):
-        for word in dict.fromkeys(found):
-            if word not in ids:
-                ids[word] = next(codes)
-        rows.append(b"".join(map(ids.__getitem__, found)))
-    return pa.table({"row": texts["row"], "ids": pa.array(rows, pa.binary())})
+def _reassemble(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+    """The ids of every document of a chunk, in the order of its pre-tokens."""
+    sizes, numbers, buckets = (_unpack(chunk[name][0].as_py()) for name in ("sizes", "numbers", "buckets"))
+    rows = chunk["rows"].combine_chunks().flatten()
+    answers = answers.sort_by("bucket")
+    n_ids, ids = (np.concatenate([np.zeros(0, np.uint32), *map(_unpack, answers[name].to_pylist())]) for name in ("n_ids", "ids"))
+    # Answers come by bucket, and in a bucket in the order of the numbers.
+    length, start = np.zeros(len(buckets), np.int64), np.zeros(len(buckets), np.int64)
+    order = np.argsort(buckets, kind="stable")
+    length[order], start[order] = n_ids, np.cumsum(n_ids, dtype=np.int64) - n_ids
+    stops, found = np.cumsum(sizes, dtype=np.int64), []
+    for low, high in zip(stops - sizes, stops):
+        own = numbers[low:high]
+        many = length[own]
+        at = np.repeat(start[own] - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
+        found.append(ids[at].tobytes())
+    return pa.table({"row": rows, "ids": pa.array(found, pa.binary())})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text") -> DataFrame:
@@ -105,23 +143,25 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
     Every match of the split pattern is encoded on its own and no special tokens are used. Null and
     empty texts have no ids; repeated rows are encoded alike; an input column `ids` is replaced.
     """
-    spark = docs.sparkSession
     names = [c for c in docs.columns if c not in (text_column, "ids")]
-    total = docs.agg(F.sum(F.octet_length(F.col(f"`{text_column}`")))).first()[0] or 0
-    n_chunks = max(1, round(total / CHUNK_BYTES))
-    row = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.struct(F.lit(0).alias("none"))
     text = F.col(f"`{text_column}`")
-    # A text's own hash deals it out, with the row's, so that copies do not gather in one chunk.
-    chunk = F.pmod(F.xxhash64(F.to_json(row), F.length(text)), F.lit(n_chunks)).cast("int")
-    rows = docs.select(row.alias("row"), text.alias("text"), chunk.alias("chunk"))
+    n_buckets = max(1, round((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) / BUCKET_BYTES))
+    row = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.struct(F.lit(0).alias("none"))
+    rows = docs.select(row.alias("row"), text.alias("text"))
     kind = rows.schema["row"].dataType
-    packed = rows.mapInArrow(_pack, T.StructType([T.StructField("row", kind), T.StructField("packed", T.BinaryType()), T.StructField("chunk", T.IntegerType())]))
-    placed = packed.repartition(n_chunks, "chunk").sortWithinPartitions("chunk", "packed")
-    wanted = placed.mapInArrow(_distinct, "word string, chunk int, number int").repartition("word").sortWithinPartitions("word")
-    table = spark.sparkContext.broadcast(ranks)
-    answers = wanted.mapInArrow(_encode(table), "chunk int, number int, ids binary")
-    joined = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        lambda texts, words: _reassemble(texts, words), T.StructType([T.StructField("row", kind), T.StructField("ids", T.BinaryType())]))
+    binary = lambda *fields: [T.StructField(f, T.BinaryType()) for f in fields]
+    asked = T.StructType([T.StructField("bucket", T.IntegerType()), *binary("sizes", "words")])
+    # Written once, so that a chunk stays the same when a lost task is run again.
+    chunks = pin(rows.mapInArrow(_chunks(n_buckets), T.StructType([
+        T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(kind)), *binary("sizes", "numbers", "buckets"), T.StructField("asked", T.ArrayType(asked))])))
+    table = docs.sparkSession.sparkContext.broadcast(ranks)
+    answers = (
+        chunks.select("chunk", F.explode("asked").alias("a")).select("chunk", "a.*")
+        .repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
+        .mapInArrow(_encode(table), "chunk long, bucket int, n_ids binary, ids binary")
+    )
+    joined = chunks.drop("asked").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        lambda chunk, answers: _reassemble(chunk, answers), T.StructType([T.StructField("row", kind), *binary("ids")]))
     return joined.select(*[F.col("row")[c].alias(c) for c in names], "ids")
 
 

@@ -10,9 +10,10 @@ def ranks():
     return byte_pairs.read_ranks(byte_pairs.vocabulary_path())
 
 
-@pytest.mark.parametrize("chunk_bytes", [200, 1 << 25])
-def test_round_trip_equals_the_tokenizer(spark, ranks, monkeypatch, chunk_bytes):
+@pytest.mark.parametrize(("chunk_bytes", "bucket_bytes"), [(10, 1000), (1 << 25, 1 << 25), (1 << 25, 1000)])
+def test_round_trip_equals_the_tokenizer(spark, ranks, monkeypatch, chunk_bytes, bucket_bytes):
     monkeypatch.setattr(byte_pairs, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(byte_pairs, "BUCKET_BYTES", bucket_bytes)
     texts = [None, "", " ", "don't stop", "  two  spaces \n\n", "naïve 123 ½ 漢字 🎉", "<|endoftext|>", "x" * 5000, "a\0b", "same", "same"]
     docs = spark.createDataFrame([(i, t, "clash", None) for i, t in enumerate(texts)], "doc_id long, text string, ids string, word string")
     coder = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
