@@ -31,7 +31,7 @@ from tessel.llm.tables import pin
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text of a chunk; a longer text makes a chunk of its own.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: Text of the corpus for each bucket of distinct pre-tokens.
 BUCKET_BYTES = 16 << 20
 
