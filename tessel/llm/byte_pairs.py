@@ -25,8 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessel.llm.tables import pin
-
 #: How a text is cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -96,6 +94,14 @@ def _chunks(n_buckets: int):
     return run
 
 
+def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pre-tokens of every chunk, a row for each bucket."""
+    for batch in batches:
+        asked = batch.column(5)
+        chunk = batch.column(0).take(pc.list_parent_indices(asked))
+        yield pa.RecordBatch.from_arrays([chunk, *asked.flatten().flatten()], ["chunk", "bucket", "sizes", "words"])
+
+
 def _encode(ranks):
     """Encodes each word of a bucket once; the rows of a partition are sorted by bucket."""
     def run(batches):
@@ -142,25 +148,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
 
     Every match of the split pattern is encoded on its own and no special tokens are used. Null and
     empty texts have no ids; repeated rows are encoded alike; an input column `ids` is replaced.
+    The input must give its rows in the same order when a lost task is run again, as files and
+    checkpoints do.
     """
     names = [c for c in docs.columns if c not in (text_column, "ids")]
     text = F.col(f"`{text_column}`")
-    n_buckets = max(1, round((docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) / BUCKET_BYTES))
+    total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_buckets = max(1, round(total / BUCKET_BYTES))
     row = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.struct(F.lit(0).alias("none"))
     rows = docs.select(row.alias("row"), text.alias("text"))
     kind = rows.schema["row"].dataType
     binary = lambda *fields: [T.StructField(f, T.BinaryType()) for f in fields]
     asked = T.StructType([T.StructField("bucket", T.IntegerType()), *binary("sizes", "words")])
-    # Written once, so that a chunk stays the same when a lost task is run again.
-    chunks = pin(rows.mapInArrow(_chunks(n_buckets), T.StructType([
-        T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(kind)), *binary("sizes", "numbers", "buckets"), T.StructField("asked", T.ArrayType(asked))])))
+    chunks = rows.mapInArrow(_chunks(n_buckets), T.StructType([
+        T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(kind)), *binary("sizes", "numbers", "buckets"), T.StructField("asked", T.ArrayType(asked))]))
+    # Both uses take all columns, so that they read one exchange and texts are split once.
+    placed = chunks.repartition(max(1, round(total / CHUNK_BYTES / 2)), "chunk")
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     answers = (
-        chunks.select("chunk", F.explode("asked").alias("a")).select("chunk", "a.*")
+        placed.mapInArrow(_requests, "chunk long, bucket int, sizes binary, words binary")
         .repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
         .mapInArrow(_encode(table), "chunk long, bucket int, n_ids binary, ids binary")
     )
-    joined = chunks.drop("asked").groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    joined = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda chunk, answers: _reassemble(chunk, answers), T.StructType([T.StructField("row", kind), *binary("ids")]))
     return joined.select(*[F.col("row")[c].alias(c) for c in names], "ids")
 
