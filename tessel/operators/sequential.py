@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from . import svm
 from .knn import arrow_matrix
@@ -53,6 +54,7 @@ ISVM_STATS = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("n_correct", T.LongType()),
     T.StructField("n_support", T.LongType()),
+    T.StructField("survivors", T.ArrayType(T.LongType())),
 ])
 ISVM_SURVIVORS = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -85,7 +87,8 @@ def incremental_svm(
     model is refitted on the survivors plus the batch. Support vectors that drop out never
     return. ``window=None`` keeps every support vector.
 
-    ``output``: 'stats' (per batch n, n_correct, n_support), 'survivors' (support vectors kept
+    ``output``: 'stats' (per batch n, n_correct, n_support and the positions of the support vectors
+    kept after expiry), 'survivors' (support vectors kept
     after expiry, with ages) or 'model' (the support vectors of each key's last model, each
     'carried' from the step before or 'new' in the last batch).
     """
@@ -133,6 +136,7 @@ def incremental_svm(
             sv_x, sv_y, sv_seq, sv_line, age = sv_x[keep], sv_y[keep], sv_seq[keep], sv_line[keep], age[keep]
             if output == "survivors":
                 out_rows.extend((k, b, int(l), int(s), int(a)) for l, s, a in zip(sv_line, sv_seq, age))
+            survivors = sv_seq
             ax = np.concatenate([sv_x, x]) if len(sv_x) else x
             ay = np.concatenate([sv_y, y])
             aseq = np.concatenate([sv_seq, seq])
@@ -143,7 +147,7 @@ def incremental_svm(
             sv_x, sv_y, sv_seq, sv_line = ax[sup], ay[sup], aseq[sup], aline[sup]
             last_batch = b
             if output == "stats":
-                out_rows.append((k, b, n, int((pred == y).sum()), len(sup)))
+                out_rows.append((k, b, n, int((pred == y).sum()), len(sup), survivors.tolist()))
             if len(out_rows) >= 4096:
                 yield _batch(out_rows, schema)
                 out_rows = []
@@ -156,8 +160,8 @@ def incremental_svm(
 
 
 def _batch(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
-    cols = list(zip(*rows))
-    return pa.RecordBatch.from_arrays([pa.array(list(c)) for c in cols], names=schema.names)
+    fields = to_arrow_schema(schema)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), fields)], schema=fields)
 
 
 def _model_rows(key, batch, model: svm.SvmModel, lines, carried, schema) -> pa.RecordBatch:

@@ -75,7 +75,7 @@ def prequential_svm(spark, base, window: int = grid.WINDOW, batch: int = grid.BA
     return prequential_svm_of(stream, window, batch)
 
 
-def _isvm_input(stream: DataFrame, batch: int) -> DataFrame:
+def isvm_input(stream: DataFrame, batch: int) -> DataFrame:
     """Warm-up is the first B rows; batch b then covers seq in [B + b·B, B + (b+1)·B)."""
     s = F.col("seq")
     return stream.withColumn("batch_id", F.when(s >= batch, F.floor((s - batch) / batch)).cast("long"))
@@ -84,7 +84,7 @@ def _isvm_input(stream: DataFrame, batch: int) -> DataFrame:
 def prequential_isvm(spark, base, window: int = grid.WINDOW, batch: int = grid.BATCH) -> DataFrame:
     """Per feed and batch: n, n_correct, accuracy and support vectors kept after the refit."""
     stream, _ = grid.encoded_stream(spark, base)
-    stats = incremental_svm(_isvm_input(stream, batch), "feed_id", KERNEL, C, window, output="stats")
+    stats = incremental_svm(isvm_input(stream, batch), "feed_id", KERNEL, C, window, output="stats")
     return stats.withColumn("accuracy", F.col("n_correct") / F.col("n")).select(
         "feed_id", "batch_id", "n", "n_correct", "accuracy", "n_support"
     )
@@ -93,4 +93,4 @@ def prequential_isvm(spark, base, window: int = grid.WINDOW, batch: int = grid.B
 def isvm_support_vectors(spark, base, window: int = grid.WINDOW, batch: int = grid.BATCH) -> DataFrame:
     """Per feed and batch: the support vectors that survive age expiry, with their ages."""
     stream, _ = grid.encoded_stream(spark, base)
-    return incremental_svm(_isvm_input(stream, batch), "feed_id", KERNEL, C, window, output="survivors")
+    return incremental_svm(isvm_input(stream, batch), "feed_id", KERNEL, C, window, output="survivors")

@@ -57,21 +57,16 @@ def _any_null(cols) -> Column:
     return out
 
 
-def encode_pairs(paired: DataFrame, encoder: DataFrame) -> DataFrame:
-    """Accepted pairs with their 7 features; the encoder is small and broadcast after a size check."""
-    enc = encoder.select("day", F.col("sin").alias("__sin"), F.col("cos").alias("__cos"))
-    ok = paired.where(F.col("reason").isNull())
-    feats = F.array(F.col("__sin"), F.col("__cos"), *[F.col(c).cast("double") for c in PLAIN_FEATURES])
-    return ok.join(enc, "day", "left").select(
-        *KEY, "exchange", feats.alias("features"), (F.col("label") == 1).alias("label")
-    )
-
+def load_stream(ticks: DataFrame, labels: DataFrame, encoder: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(encoded stream, quarantine). The stream gets ``seq``, the 0-based position per feed.
 
-def load_stream(ticks: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(encoded stream, quarantine). The stream gets ``seq``, the 0-based position per feed."""
-    paired = pair(ticks, labels)
-    encoder = fit_day_encoder(ticks)
-    encoded = encode_pairs(paired, encoder)
-    stream = with_seq(encoded, ["feed_id"], ["line_no"], "seq")
-    quarantine = paired.where(F.col("reason").isNotNull()).select(*KEY, "reason")
-    return stream, quarantine
+    Without an ``encoder`` one is fitted on these readings. A day that the encoder has not seen
+    sends its row to quarantine.
+    """
+    encoder = fit_day_encoder(ticks) if encoder is None else encoder
+    encoded = pair(ticks, labels).join(encoder.select("day", "sin", "cos"), "day", "left")
+    encoded = encoded.withColumn("reason", F.coalesce("reason", F.when(F.col("sin").isNull(), F.lit("unseen_day"))))
+    features = F.array("sin", "cos", *[F.col(c).cast("double") for c in PLAIN_FEATURES])
+    accepted = encoded.where(F.col("reason").isNull()).select(
+        *KEY, "exchange", features.alias("features"), (F.col("label") == 1).alias("label"))
+    return with_seq(accepted, ["feed_id"], ["line_no"], "seq"), encoded.where(F.col("reason").isNotNull()).select(*KEY, "reason")

@@ -1,40 +1,56 @@
-"""The streaming ingest equals the batch load, including across a stop and restart."""
+"""Streams that stop and go on, with late rows, end with the results of the batch jobs."""
 
-import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tessel.plans import grid
+from tessel.plans import grid, grid_streaming, grid_svm
 from tessel.sources import grid as source
 from tessel.streaming import grid as streams
 
+WINDOW, BATCH = 200, 100
 
-def test_ingest_survives_restart_and_equals_batch(spark, data_root):
-    base = os.path.join(data_root, "sf0.001")
+
+@pytest.fixture(scope="module")
+def halves(spark, small):
+    """Both tables cut in two by line; a tenth of the early lines comes late, with an earlier time."""
     work = tempfile.mkdtemp(prefix="tessel-stream-test-")
-    ticks = spark.read.parquet(f"{base}/grid_ticks.parquet")
-    labels = spark.read.parquet(f"{base}/grid_labels.parquet")
-    # Arrival files in received_at order; the second half is added after the first run stops.
-    for name, df in (("ticks", ticks), ("labels", labels)):
-        cut = df.select(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
-        df.where(F.expr(f"unix_micros(received_at) <= {cut}")).write.parquet(f"{work}/{name}/part=0")
-    sink, ckpt = f"{work}/sink", f"{work}/state"
-    schema_t, schema_l = ticks.schema, labels.schema
-
-    def run():
-        t = spark.readStream.schema(schema_t).option("maxFilesPerTrigger", 1).parquet(f"{work}/ticks")
-        lab = spark.readStream.schema(schema_l).option("maxFilesPerTrigger", 1).parquet(f"{work}/labels")
-        streams.run_ingest(t.drop("part"), lab.drop("part"), sink, ckpt)
-
-    run()
-    for name, df in (("ticks", ticks), ("labels", labels)):
-        cut = df.select(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
-        df.where(F.expr(f"unix_micros(received_at) > {cut}")).write.parquet(f"{work}/{name}/part=1")
-    run()
-    encoder = source.fit_day_encoder(ticks)
-    stream, quarantine = streams.read_ingested(spark, sink, encoder)
-    batch_stream, _ = grid.encoded_stream(spark, base)
-    cols = ["feed_id", "line_no", "seq", "features", "label"]
-    assert sorted(map(tuple, stream.select(cols).collect())) == sorted(map(tuple, batch_stream.select(cols).collect()))
-    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, grid.quarantine(spark, base).collect()))
+    late = F.expr("line_no > 500 or line_no % 97 = 5")
+
+    def add(part: int):
+        for name in ("grid_ticks", "grid_labels"):
+            rows = spark.read.parquet(f"{small}/{name}.parquet")
+            again = rows.where("line_no % 211 = 3").withColumn("received_at", F.expr("received_at - interval 1 day"))
+            rows = rows.where(late).unionByName(again) if part else rows.where(~late)
+            rows.write.mode("append").parquet(f"{work}/{name}")
+    return work, add
+
+
+def test_streams_equal_batch_jobs_after_a_restart(spark, halves):
+    work, add = halves
+    knn = grid_streaming.from_first_batch(
+        lambda s: grid.accuracy_by(grid.knn_predictions_of(s, WINDOW, BATCH, 9), ["feed_id", "batch_id"]), BATCH)
+    fold = grid_streaming.fold_from_first_batch(WINDOW, BATCH)
+    for part in (0, 1):
+        add(part)
+        ticks, labels = (spark.read.parquet(f"{work}/{name}") for name in ("grid_ticks", "grid_labels"))
+        encoder = source.fit_day_encoder(ticks)
+        arrived = streams.arrivals(*(streams.file_stream(spark, f"{work}/{name}") for name in ("grid_ticks", "grid_labels")))
+        got = [*streams.ingest(arrived, encoder, f"{work}/ingest"),
+               streams.evaluate(arrived, encoder, f"{work}/knn", WINDOW, BATCH, knn),
+               streams.evaluate(arrived, encoder, f"{work}/fold", BATCH, BATCH, fold)]
+        stream, quarantine = source.load_stream(ticks, labels)
+        want = [stream, quarantine,
+                grid.accuracy_by(grid.knn_predictions_of(stream, WINDOW, BATCH, 9), ["feed_id", "batch_id"]),
+                grid_streaming.incremental_svm(grid_svm.isvm_input(stream, BATCH), "feed_id", grid_svm.KERNEL, grid_svm.C, WINDOW)]
+        for mine, batch in zip(got, want):
+            rows = sorted(map(str, batch.collect()))
+            assert rows and sorted(map(str, mine.select(batch.columns).collect())) == rows
+
+
+def test_a_day_that_the_encoder_lacks_goes_to_quarantine(spark, small):
+    ticks, labels = (spark.read.parquet(f"{small}/{name}.parquet") for name in ("grid_ticks", "grid_labels"))
+    encoder = source.fit_day_encoder(ticks).where("day != 3")
+    _, quarantine = source.load_stream(ticks, labels, encoder)
+    assert quarantine.where("reason = 'unseen_day'").count() > 0
