@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.components import components
@@ -270,15 +270,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def _linked_sets(sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     grams = sets.select("set_key", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
-    often = grams.groupBy("gram").agg(F.count("*").alias("often")).where("often > 1")
+    often = F.count("*").over(Window.partitionBy("gram"))
+    # One number holds the order: the power of two of how often the n-gram occurs, then 57 bits of its hash.
+    place = F.shiftleft(F.log2("often").cast("long"), 57).bitwiseOR(F.shiftrightunsigned("gram", 7))
     # N-grams of one set only come first in the order and need no row: they just use up the leading part.
     lead = F.expr(f"n - cast(ceil(n * {percent} / 100.0) as int) + 1 - (n - size(shared))")
     leading = (
-        grams.join(often, "gram").groupBy("set_key", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("often", "gram"))).alias("shared"))
+        grams.withColumn("often", often).where("often > 1").groupBy("set_key", "n")
+        .agg(F.sort_array(F.collect_list(place)).alias("shared"))
         .withColumn("lead", lead).where("lead > 0")
-        .select("set_key", F.explode(F.slice("shared", F.lit(1), F.col("lead"))).alias("item"))
-        .select("set_key", F.col("item.gram").alias("gram"))
+        .select("set_key", F.explode(F.slice("shared", F.lit(1), F.col("lead"))).alias("gram"))
     )
     leading = pin(leading)
     least = leading.groupBy("gram").agg(F.min("set_key").alias("least"), F.count("*").alias("n")).where("n > 1")
