@@ -3,7 +3,7 @@
 Each step depends on the model left by the previous one, so batches of one key cannot run in
 parallel. Keys can: rows are hash-partitioned by key and sorted by position, and one Arrow
 iterator walks each partition, holding only the current key's support vectors (at most
-W + B rows) and the batch being read. No key's full history is ever held in memory.
+W + B rows, or all that were found if none expire) and the batch being read.
 """
 
 from __future__ import annotations
@@ -141,7 +141,7 @@ def incremental_svm(
             ay = np.concatenate([sv_y, y])
             aseq = np.concatenate([sv_seq, seq])
             aline = np.concatenate([sv_line, line])
-            model = svm.fit(ax, ay, kernel, C)
+            model = svm.fit(ax, ay, kernel, C, earlier=model if window is None else None)
             sup = model.support if model.constant is None else np.zeros(0, dtype=np.int64)
             sv_carried = sup < len(sv_x)
             sv_x, sv_y, sv_seq, sv_line = ax[sup], ay[sup], aseq[sup], aline[sup]

@@ -1,21 +1,25 @@
 """Soft-margin kernel classifiers (C-SVM) for Boolean labels.
 
 The solver is sequential minimal optimisation with second-order working-set selection
-(Fan, Chen and Lin, JMLR 2005) on a precomputed kernel matrix, written with NumPy. It runs
-inside Arrow tasks on bounded groups: a sliding window, a batch plus carried support vectors,
-a file, or a query's k neighbours. Labels map to +1 (true) and -1 (false), so a positive
-decision value always means true.
+(Fan, Chen and Lin, JMLR 2005), written with NumPy. It runs inside Arrow tasks on one group: a
+sliding window, a batch plus carried support vectors, a file, or a query's k neighbours. Small
+groups have their whole kernel matrix in memory; larger ones compute its rows when they are
+needed, so memory grows with the rows and not with their square. Labels map to +1 (true) and
+-1 (false), so a positive decision value always means true.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
 KERNELS = ("linear", "rbf", "poly", "sigmoid")
 TAU = 1e-12
-MAX_FIT_ROWS = 12_000
+MAX_FIT_ROWS = 12_000  # rows that a sampled fit takes unless told otherwise; the solver has no limit
+MATRIX_ROWS = 2048  # up to so many rows the whole kernel matrix is held
+HELD_BYTES = 256 << 20  # of kernel rows that a larger fit keeps
 
 
 @dataclass(frozen=True)
@@ -30,10 +34,13 @@ class Kernel:
             raise ValueError(f"unknown kernel {self.name!r}; expected one of {KERNELS}")
 
     def __call__(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return self.of_products(a @ b.T, (a * a).sum(1)[:, None], (b * b).sum(1)[None, :])
+
+    def of_products(self, dot: np.ndarray, a_sq: np.ndarray, b_sq: np.ndarray) -> np.ndarray:
+        """Kernel values from inner products and the squared lengths of both sides."""
         if self.name == "rbf":
-            sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
+            sq = a_sq + b_sq - 2.0 * dot
             return np.exp(-self.gamma * np.maximum(sq, 0.0))
-        dot = a @ b.T
         if self.name == "linear":
             return dot
         if self.name == "poly":
@@ -41,12 +48,28 @@ class Kernel:
         return np.tanh(self.gamma * dot + self.coef0)
 
 
+class KernelRows:
+    """Kernel matrix of ``x`` with itself whose rows are computed on demand; the latest are kept."""
+
+    def __init__(self, kernel: Kernel, x: np.ndarray):
+        sq = (x * x).sum(1)
+        self._diagonal = kernel.of_products(sq, sq, sq)
+        self._row = lru_cache(max(2, HELD_BYTES // (8 * len(x))))(lambda i: kernel.of_products(x @ x[i], sq[i], sq))
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        return self._row(i)
+
+    def diagonal(self) -> np.ndarray:
+        return self._diagonal
+
+
 @dataclass
 class SvmModel:
     """Support vectors ``sv`` with coefficients ``coef = y·alpha`` and intercept ``b``.
 
     ``constant`` is set (to the shared label) when the training rows had one label only.
-    ``support`` indexes the training rows that are support vectors.
+    ``support`` indexes the training rows that are support vectors. ``sums`` holds the decision
+    values of the support vectors without the intercept, from which a later fit can go on.
     """
 
     kernel: Kernel
@@ -55,6 +78,7 @@ class SvmModel:
     b: float
     support: np.ndarray
     constant: bool | None = None
+    sums: np.ndarray | None = None
 
     def decision(self, x: np.ndarray) -> np.ndarray:
         if self.constant is not None:
@@ -72,12 +96,15 @@ class SvmModel:
 
 def solve(K: np.ndarray, y: np.ndarray, C: float, eps: float = 1e-5, max_iter: int | None = None) -> tuple[np.ndarray, float]:
     """Dual C-SVM: alpha and intercept b for kernel matrix K and labels y in {-1, +1}."""
+    alpha, b, _ = _optimise(K, y.astype(np.float64), C, eps, np.zeros(len(y)), -np.ones(len(y)), max_iter)
+    return alpha, b
+
+
+def _optimise(K: np.ndarray | KernelRows, y: np.ndarray, C: float, eps: float, alpha: np.ndarray, G: np.ndarray,
+              max_iter: int | None = None) -> tuple[np.ndarray, float, np.ndarray]:
+    """Improves a feasible ``alpha`` with gradient ``G`` up to the optimum: alpha, intercept, gradient."""
     n = len(y)
-    y = y.astype(np.float64)
-    Q = (y[:, None] * y[None, :]) * K
-    QD = np.diag(Q).copy()
-    alpha = np.zeros(n)
-    G = -np.ones(n)
+    QD = K.diagonal()
     max_iter = max_iter or max(500_000, 100 * n)
     pos = y > 0
     for _ in range(max_iter):
@@ -95,7 +122,7 @@ def solve(K: np.ndarray, y: np.ndarray, C: float, eps: float = 1e-5, max_iter: i
         gmin = sl.min()
         if gmax - gmin < eps:
             break
-        Qi = Q[i]
+        Qi = y[i] * y * K[i]
         bdiff = gmax - score
         cand = low & (bdiff > 0)
         if not cand.any():
@@ -104,7 +131,7 @@ def solve(K: np.ndarray, y: np.ndarray, C: float, eps: float = 1e-5, max_iter: i
         a = np.where(a > 0, a, TAU)
         obj = np.where(cand, -(bdiff * bdiff) / a, np.inf)
         j = int(np.argmin(obj))
-        Qj = Q[j]
+        Qj = y[j] * y * K[j]
         ai, aj = alpha[i], alpha[j]
         if y[i] != y[j]:
             quad = QD[i] + QD[j] + 2.0 * Qi[j]
@@ -153,20 +180,27 @@ def solve(K: np.ndarray, y: np.ndarray, C: float, eps: float = 1e-5, max_iter: i
         ub = yG[ub_mask].min() if ub_mask.any() else np.inf
         lb = yG[lb_mask].max() if lb_mask.any() else -np.inf
         rho = (ub + lb) / 2 if np.isfinite(ub) and np.isfinite(lb) else (ub if np.isfinite(ub) else lb)
-    return alpha, -float(rho)
+    return alpha, -float(rho), G
 
 
-def fit(x: np.ndarray, labels: np.ndarray, kernel: Kernel, C: float, eps: float = 1e-5) -> SvmModel:
-    """Fit on rows ``x`` with Boolean ``labels``; one-label input gives a constant model."""
+def fit(x: np.ndarray, labels: np.ndarray, kernel: Kernel, C: float, eps: float = 1e-5, earlier: SvmModel | None = None) -> SvmModel:
+    """Fit on rows ``x`` with Boolean ``labels``; one-label input gives a constant model.
+
+    ``earlier`` is a model with the same kernel and C whose support vectors are the first rows of
+    ``x``. The fit then starts from its solution, which saves steps and changes no optimum.
+    """
     labels = np.asarray(labels, dtype=bool)
     n = len(labels)
-    if n > MAX_FIT_ROWS:
-        raise ValueError(f"{n} rows exceed the single-fit limit of {MAX_FIT_ROWS}")
     if n == 0:
         raise ValueError("no rows to fit")
     if labels.all() or not labels.any():
         return SvmModel(kernel, x[:0], np.zeros(0), 0.0, np.zeros(0, dtype=np.int64), constant=bool(labels[0]))
     y = np.where(labels, 1.0, -1.0)
-    alpha, b = solve(kernel(x, x), y, C, eps)
+    alpha, G = np.zeros(n), -np.ones(n)
+    if earlier is not None and earlier.constant is None:
+        k = len(earlier.coef)
+        alpha[:k] = earlier.coef * y[:k]
+        G += y * np.concatenate([earlier.sums, earlier.decision(x[k:]) - earlier.b])
+    alpha, b, G = _optimise(kernel(x, x) if n <= MATRIX_ROWS else KernelRows(kernel, x), y, C, eps, alpha, G)
     support = np.flatnonzero(alpha > 0)
-    return SvmModel(kernel, x[support], (alpha * y)[support], b, support)
+    return SvmModel(kernel, x[support], (alpha * y)[support], b, support, sums=(y * (G + 1.0))[support])

@@ -330,3 +330,28 @@ def test_quarantine_and_load_cover_every_scan_and_image(spark, small):
     listed = scans.folder_listing(spark, small).count()
     assert scans.folder_load(spark, small, 4).count() + scans.folder_quarantine(spark, small).count() == listed
     assert digits.set_load(spark, small, (*range(10), -1)).count() + digits.set_quarantine(spark, small).count() == spark.read.parquet(f"{small}/digit_images.parquet").count()
+
+
+def test_a_large_file_is_folded_whole_and_leaves_the_others_alone(spark, tmp_path):
+    from tessel.plans import tsv
+
+    # Made-up files for the test: two well-separated labels, 12,500 rows in one file and 40 in the other.
+    rows = [(name, i + 2, f"{i % 2}\t{i % 2 * 4 + i % 7 / 10}") for name, n in (("large.tsv", 12_500), ("small.tsv", 40)) for i in range(n)]
+    rows += [(name, 1, "target\tx") for name in ("large.tsv", "small.tsv")]
+    spark.createDataFrame(rows, "file_path string, line_no long, line string").write.parquet(f"{tmp_path}/tsv_lines.parquet")
+    model = tsv.incremental_svm_model(spark, str(tmp_path), 12_400, svm.Kernel("linear")).toPandas()
+    assert set(model.file_path) == {"large.tsv", "small.tsv"}
+    for _, found in model.groupby("file_path"):
+        assert abs(found.dual_coef.sum()) < 1e-6 and found.dual_coef.abs().max() <= 1
+
+
+def test_svm_with_rows_on_demand_and_an_earlier_model_finds_the_same_optimum(monkeypatch):
+    rng = np.random.default_rng(8)
+    x, y = rng.standard_normal((300, 3)), rng.random(300) < 0.4
+    kernel = svm.Kernel("rbf", gamma=3.0)
+    first = svm.fit(x[:200], y[:200], kernel, 1.0)
+    rows = np.concatenate([first.support, np.arange(200, 300)])
+    whole = svm.fit(x[rows], y[rows], kernel, 1.0)
+    monkeypatch.setattr(svm, "MATRIX_ROWS", 10)
+    resumed = svm.fit(x[rows], y[rows], kernel, 1.0, earlier=first)
+    assert np.allclose(whole.decision(x), resumed.decision(x), atol=1e-4)
