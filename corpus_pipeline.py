@@ -24,14 +24,25 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return docs.join(judged.where("quality.kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds `row_key`, which only rows with the same id and text share; either may be null."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least id of every group of near duplicates.
+    """Keeps one row of every group of near duplicates, repeated rows included: one with the least id.
 
-    Rows without an id, or without words, have no group and stay; so do documents with equal ids.
+    Texts without words have no group and stay.
     """
-    groups = ngram_join.similar_documents(docs)
-    surplus = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_key(docs)
+    groups = ngram_join.similar_documents(keyed, "row_key").where("n_links > 0")
+    members = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.first("component_id").alias("component_id"), F.count("*").alias("copies"))
+    members = pin(members.join(keyed.select("row_key", "doc_id").distinct(), "row_key"))
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first_key"))
+    placed = pin(members.join(first, "component_id").select("row_key", "copies", (F.col("row_key") == F.col("first_key")).alias("first")))
+    single = keyed.join(placed.where("not first or copies > 1"), "row_key", "left_anti")
+    repeated = keyed.join(placed.where("first and copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

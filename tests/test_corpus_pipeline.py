@@ -1,0 +1,17 @@
+"""Stages of the corpus pipeline on documents with repeated rows and missing ids."""
+
+import corpus_pipeline
+
+
+def _text(start: int) -> str:
+    return " ".join(f"word{i}" for i in range(start, start + 60))
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Made up for the test: a repeated row, a copy under another id, an id with two texts, rows without an id or words.
+    rows = [(1, _text(0)), (1, _text(0)), (2, _text(0)), (2, _text(100)), (3, _text(200)), (None, _text(200)),
+            (None, _text(300)), (None, _text(300)), (4, ""), (4, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    expected = [(1, _text(0)), (2, _text(100)), (3, _text(200)), (None, _text(300)), (4, ""), (4, ""), (5, None)]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
