@@ -14,19 +14,21 @@ from tessel.llm.jobs import word_count
 from tessel.llm.tables import new_table, pin
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Adds `row_key`, which only rows with the same id and text share; either may be null."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+
+
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents that the voting rules find good; documents without an id go.
+    """Keeps documents that the voting rules find good, with or without an id.
 
-    Texts are measured once, and the few numbers of each are joined back by id.
+    Texts are measured once, and the verdict on each is joined back by its id and text.
     """
-    measured = pin(quality_rules.measure(docs.select("doc_id", "text")))
+    keyed = with_key(docs)
+    measured = pin(quality_rules.measure(keyed.select(F.col("row_key").alias("doc_id"), "text")))
     judged = quality_rules.judge(measured, quality_rules.fit_rules(measured))
-    return docs.join(judged.where("quality.kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
-
-
-def with_key(docs: DataFrame) -> DataFrame:
-    """Adds `row_key`, which only rows with the same id and text share; either may be null."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    good = judged.where("quality.kept").select(F.col("doc_id").alias("row_key")).distinct()
+    return keyed.join(good, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

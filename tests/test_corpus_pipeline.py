@@ -15,3 +15,12 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     expected = [(1, _text(0)), (2, _text(100)), (3, _text(200)), (None, _text(300)), (4, ""), (4, ""), (5, None)]
     assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
+def test_each_text_is_judged_by_itself_whatever_its_id(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text")
+    good = {r.text for r in corpus_pipeline.drop_poor_texts(spark, docs, "").collect()}
+    assert 0 < len(good) < docs.select("text").distinct().count()
+    for number in ("null", "7"):
+        same = docs.selectExpr(f"cast({number} as long) as doc_id", "text")
+        assert {r.text for r in corpus_pipeline.drop_poor_texts(spark, same, "").collect()} == good
