@@ -279,15 +279,17 @@ CASCADE_ACTIVATION = "tanh"
 
 def cascade_fit(spark, base, units: int = CASCADE_UNITS, epochs: int = CASCADE_EPOCHS, rate: float = CASCADE_RATE,
                 activation: str = CASCADE_ACTIVATION) -> DataFrame:
-    """Grow a cascade network per file and return its loss history.
+    """Grow a cascade network per file and return its loss history and the trained network.
 
     All files train together: each epoch is one pass over every file's rows computing every
     file's gradient. Rows: file_path, step (0-based position in the history), n_hidden (units
-    at that point), phase ('initial', 'frozen' or 'full') and loss.
+    at that point), phase ('initial', 'frozen' or 'full'), loss and network. The last step of each
+    file has the trained units in ``network``, hidden ones first; on earlier steps it is null.
     """
     rows = rows_of(spark, base)
     widths = {r["file_path"]: r["d"] for r in rows.groupBy("file_path").agg(F.max(F.size("features")).alias("d")).collect()}
     data = rows.select(F.col("file_path").alias("key"), "features", "label")
-    _, record = cascade.grow(data, widths, units, activation, epochs, rate)
-    out = [(k, i, u, ph, float(x)) for k, hist in record.items() for i, (u, ph, x) in enumerate(hist)]
-    return spark.createDataFrame(out, "file_path string, step int, n_hidden int, phase string, loss double")
+    nets, record = cascade.grow(data, widths, units, activation, epochs, rate)
+    out = [(k, i, u, ph, float(x), cascade.units_of(nets[k]) if i == len(hist) - 1 else None)
+           for k, hist in record.items() for i, (u, ph, x) in enumerate(hist)]
+    return spark.createDataFrame(out, f"file_path string, step int, n_hidden int, phase string, loss double, network {cascade.UNITS}")

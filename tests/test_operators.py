@@ -355,3 +355,20 @@ def test_svm_with_rows_on_demand_and_an_earlier_model_finds_the_same_optimum(mon
     monkeypatch.setattr(svm, "MATRIX_ROWS", 10)
     resumed = svm.fit(x[rows], y[rows], kernel, 1.0, earlier=first)
     assert np.allclose(whole.decision(x), resumed.decision(x), atol=1e-4)
+
+
+def test_the_returned_cascade_network_has_the_last_loss_of_its_history(spark, small):
+    from tessel.plans import tsv
+
+    steps = tsv.cascade_fit(spark, small, units=2, epochs=2).toPandas()
+    rows = tsv.dataset_load(spark, small).toPandas()
+    assert set(steps.file_path) == set(rows.file_path)
+    for path, history in steps.groupby("file_path"):
+        history = history.sort_values("step")
+        assert history.network.notna().tolist() == [False] * (len(history) - 1) + [True]
+        own = rows[rows.file_path == path]
+        x, y = np.array(own.features.tolist(), dtype=float), own.label.to_numpy(dtype=bool)
+        *hidden, output = history.network.iloc[-1]
+        net = Cascade(x.shape[1], [np.array(u.weights) for u in hidden], [u.bias for u in hidden], [u.activation for u in hidden],
+                      np.array([output.weights]), np.array([output.bias]), False)
+        assert np.isclose(cascade.loss_and_grad(net, x, y)[0] / len(y), history.loss.iloc[-1])
