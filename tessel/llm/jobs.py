@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm import (
+    abuse,
     byte_pairs,
     graded_quality,
     hilbert_shards,
@@ -15,7 +16,9 @@ from tessel.llm import (
     ngram_join,
     passage_dedup,
     quality_rules,
+    ranked_search,
     suffix_arrays,
+    whitening,
 )
 from tessel.llm.tables import pin
 
@@ -100,3 +103,24 @@ def earlier_strings(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     cut = suffix_arrays.remove_earlier_strings(docs)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten texts of `documents` that match each item of `benchmark` best."""
+    docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    return ranked_search.search_texts(docs, items)
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every text of `documents` for toxicity; a quarter of the labels is never learned from."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    model = abuse.learn_abuse(docs, labels, F.col("toxic") == 1)
+    return abuse.score_abuse(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every vector of `embeddings`."""
+    whitened = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))

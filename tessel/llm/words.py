@@ -99,13 +99,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         row = stop
 
 
-def find_words(part: Slice, lower: bool = False) -> Words:
-    """The words of every row; `lower` folds A-Z before hashing."""
+def find_words(part: Slice, lower: bool = False, gap: np.ndarray = _SPACE) -> Words:
+    """The words of every row; `lower` folds A-Z before hashing, `gap` marks the bytes between words."""
     data = LOWER[part.data] if lower else part.data
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(none, none, np.zeros(0, np.uint64), np.zeros(part.rows + 1, np.int64))
-    space = _SPACE[data]
+    space = gap[data]
     before = np.empty(len(data), bool)
     before[1:] = space[:-1]
     inner = part.bounds[part.bounds < len(data)]
