@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.llm.tables import sample_texts
 from tessel.llm.words import Slice, slices
 
 #: Lengths of word beginnings that may become terms.
@@ -377,11 +378,8 @@ def learn_abuse(docs: DataFrame, labels: DataFrame, is_toxic: Column, max_rows:
     key = F.col(f"`{id_column}`")
     marked = labels.select(key.alias("id"), is_toxic.cast("boolean").alias("toxic"), F.xxhash64(key).alias("rank")).where("toxic is not null and id is not null")
     n_toxic, n = marked.agg(F.count_if(F.col("toxic")), F.count("*")).first()
-    draw = lambda kind, rows: marked.where(F.col("toxic") == kind).orderBy("rank").limit(rows)
+    draw = lambda kind, rows: marked.where(F.col("toxic") == kind).orderBy("rank").limit(rows).drop("rank")
     chosen = draw(True, max_rows // 3).unionAll(draw(False, max_rows - max_rows // 3))
-    texts = docs.select(key.alias("id"), F.col(f"`{text_column}`").alias("text")).where("text is not null")
-    sample = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic")
-
     def train(batches):
         parts = list(batches)
         if parts:
@@ -389,7 +387,7 @@ def learn_abuse(docs: DataFrame, labels: DataFrame, is_toxic: Column, max_rows:
             toxic = table["toxic"].to_numpy().astype(bool)
             yield pa.RecordBatch.from_arrays([pa.array([json.dumps(asdict(fit(table["text"].combine_chunks(), toxic, n_toxic / n)))])], ["model"])
 
-    found = sample.repartition(1).mapInArrow(train, "model string").first()
+    found = sample_texts(docs, chosen, id_column, text_column).mapInArrow(train, "model string").first()
     return AbuseModel(**json.loads(found[0])) if found else AbuseModel(base=n_toxic / n if n else 0.0)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.llm.tables import sample_texts
 from tessel.llm.words import find_words, mix, range_hashes, slices
 
 BUCKETS = 1 << 18
@@ -80,15 +81,18 @@ def fit(row: np.ndarray, bucket: np.ndarray, grades: np.ndarray, n_grades: int,
     return GradeModel(values[:BUCKETS], values[BUCKETS] + np.concatenate([[0], np.cumsum(np.exp(values[BUCKETS + 1:]))]))
 
 
-def learn_grades(rated: DataFrame, text_column: str, grade: Column, n_grades: int, max_rows: int = 12_000, id_column: str = "doc_id") -> GradeModel:
+def learn_grades(docs: DataFrame, ratings: DataFrame, grade: Column, n_grades: int, max_rows: int = 12_000, id_column: str = "doc_id",
+                 text_column: str = "text") -> GradeModel:
     """Fits the model in one task on at most `max_rows` rated texts, those with the least id hashes.
 
-    Grades are whole numbers from 0 to `n_grades` - 1; rows with another grade, or none, or a null
-    text are left out. Without any rated text all weights are 0.
+    `ratings` holds ids and what `grade` needs; only the chosen ids' texts are read from `docs`. Grades
+    are whole numbers from 0 to `n_grades` - 1; rows with another grade, or none, or a null text are
+    left out. Without any rated text all weights are 0.
     """
+    key = F.col(f"`{id_column}`")
     chosen = (
-        rated.select(F.col(f"`{text_column}`").alias("text"), grade.cast("int").alias("grade"), F.xxhash64(F.col(f"`{id_column}`")).alias("rank"))
-        .where(F.col("grade").between(0, n_grades - 1) & F.col("text").isNotNull()).orderBy("rank", "grade").limit(max_rows).select("text", "grade")
+        ratings.select(key.alias("id"), grade.cast("int").alias("grade"), F.xxhash64(key).alias("rank"))
+        .where(F.col("grade").between(0, n_grades - 1)).orderBy("rank", "grade").limit(max_rows).drop("rank")
     )
 
     def train(batches):
@@ -102,7 +106,7 @@ def learn_grades(rated: DataFrame, text_column: str, grade: Column, n_grades: in
             used = np.flatnonzero(model.weights)
             yield pa.RecordBatch.from_arrays([pa.array([used]), pa.array([model.weights[used]]), pa.array([model.thresholds])], ["bucket", "weight", "thresholds"])
 
-    found = chosen.coalesce(1).mapInArrow(train, "bucket array<long>, weight array<double>, thresholds array<double>").first()
+    found = sample_texts(docs, chosen, id_column, text_column).mapInArrow(train, "bucket array<long>, weight array<double>, thresholds array<double>").first()
     model = GradeModel(np.zeros(BUCKETS), np.zeros(n_grades - 1))
     if found:
         model.weights[found["bucket"]] = found["weight"]

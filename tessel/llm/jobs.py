@@ -86,7 +86,7 @@ def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Mixes `documents` over length, language and source with flattened weights and up to four epochs."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select(
         "doc_id", F.when(F.octet_length("text") >= 4000, "long").otherwise("short").alias("domain"), "lang", "source", word_count().alias("n_words"))
-    return mixing.mix(pin(docs), ["domain", "lang", "source"], F.col("n_words"), weight=F.pow("tokens", F.lit(0.7)))
+    return mixing.mix(docs, ["domain", "lang", "source"], F.col("n_words"), weight=F.pow("tokens", F.lit(0.7)))
 
 
 def text_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +94,7 @@ def text_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    model = graded_quality.learn_grades(docs.join(labels, "doc_id"), "text", grade, 3)
+    model = graded_quality.learn_grades(docs, labels, grade, 3)
     return graded_quality.grade_texts(docs, model).select("doc_id", "expected_grade", "p_top", (F.col("p_top") >= 0.5).alias("selected"))
 
 

@@ -15,6 +15,8 @@ from tessel.llm.tables import pin
 
 #: Steps into which an epoch's order is cut: only rows of one step per leaf have to be sorted.
 STEPS = 4096
+#: Up to so many leaves their table is sent to all tasks.
+MAX_BROADCAST = 1_000_000
 
 
 def share_out(children: DataFrame, parents: list[str]) -> DataFrame:
@@ -69,27 +71,31 @@ def mix(docs: DataFrame, levels: list[str], tokens: Column, share: float = 1.0,
     """
     docs = docs.drop("epoch")
     names = docs.columns
-    rank = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.col(f"`{id_column}`"))
-    step = lambda epoch: F.pmod(rank(epoch), F.lit(STEPS)).cast("int")
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), tokens.cast("long").alias("tokens"),
-                        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")).alias(f"level_{i}") for i, c in enumerate(levels)],
-                        F.col(f"`{id_column}`")).where("tokens > 0")
+    rank = lambda epoch: F.xxhash64(F.lit(seed), epoch, "id")
     keys = [f"level_{i}" for i in range(len(levels))]
-    leaves = pin(keyed.groupBy(*keys).agg(F.sum("tokens").alias("tokens")))
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"), tokens.cast("long").alias("tokens"), F.col(f"`{id_column}`").alias("id"),
+                        *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0")).alias(key) for key, c in zip(keys, levels)]).where("tokens > 0")
+    # All sums and the sort work on these narrow rows.
+    counted = pin(keyed.select(*keys, "id", "tokens"))
+    leaves = pin(counted.groupBy(*keys).agg(F.sum("tokens").alias("tokens")))
+    n_leaves, total = leaves.agg(F.count("*"), F.coalesce(F.sum("tokens"), F.lit(0))).first()
+    small = F.broadcast if n_leaves <= MAX_BROADCAST else lambda table: table
     plan = budgets(leaves, keys, share * total, max_epochs, weight).select(
         *keys, F.floor(F.col("given") / F.col("tokens") + 1e-9).cast("int").alias("whole"),
         (F.col("given") - F.floor(F.col("given") / F.col("tokens") + 1e-9) * F.col("tokens")).alias("rest"))
     plan = pin(plan.withColumn("rest", F.greatest("rest", F.lit(0.0))))
-    planned = keyed.join(plan, keys).withColumn("step", step(F.col("whole")))
+    placed = counted.join(small(plan), keys).withColumn("rank", rank(F.col("whole"))).withColumn("step", F.pmod("rank", F.lit(STEPS)).cast("int"))
     # Tokens per step of the last epoch show in which step each leaf's prefix ends.
-    filled = planned.groupBy(*keys, "step").agg(F.sum("tokens").alias("step_tokens"))
+    filled = placed.groupBy(*keys, "step").agg(F.sum("tokens").alias("step_tokens"))
     upto = Window.partitionBy(*keys).orderBy("step")
     filled = filled.select(*keys, "step", (F.sum("step_tokens").over(upto) - F.col("step_tokens")).alias("before"), "step_tokens")
-    last = pin(filled.join(plan, keys).where("before < rest and before + step_tokens >= rest").select(*keys, F.col("step").alias("last_step"), (F.col("rest") - F.col("before")).alias("left")))
-    placed = planned.join(last, keys, "left")
-    every = placed.where("whole > 0 or step < last_step").select(
-        "row", F.explode(F.expr("sequence(0, whole - if(coalesce(step < last_step, false), 0, 1))")).alias("epoch"))
-    in_order = Window.partitionBy(*keys).orderBy(rank(F.col("whole")), F.col(f"`{id_column}`")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    edge = placed.where("step = last_step").withColumn("upto", F.sum("tokens").over(in_order)).where("upto - tokens < left").select("row", F.col("whole").alias("epoch"))
-    return every.unionAll(edge).select(*[F.col("row")[c].alias(c) for c in names], "epoch")
+    last = pin(filled.join(small(plan), keys).where("before < rest and before + step_tokens >= rest").select(*keys, F.col("step").alias("last_step"), (F.col("rest") - F.col("before")).alias("left")))
+    in_order = Window.partitionBy(*keys).orderBy("rank", "id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    edge = placed.join(small(last), keys).where("step = last_step").withColumn("upto", F.sum("tokens").over(in_order)).where("upto - tokens < left")
+    # The place of the last row that each leaf still takes, so that rows are chosen where they are read.
+    ends = edge.groupBy(*keys).agg(F.max(F.struct("step", "rank", "id")).alias("end"))
+    plan = pin(plan.join(ends, keys, "left").select(*keys, "whole", "end"))
+    here = F.struct(F.pmod(rank(F.col("whole")), F.lit(STEPS)).cast("int").alias("step"), rank(F.col("whole")).alias("rank"), "id")
+    epochs = F.col("whole") + F.coalesce(here <= F.col("end"), F.lit(False)).cast("int")
+    taken = keyed.join(small(plan), keys).select("row", epochs.alias("epochs")).where("epochs > 0")
+    return taken.select("row", F.explode(F.expr("sequence(0, epochs - 1)")).alias("epoch")).select(*[F.col("row")[c].alias(c) for c in names], "epoch")

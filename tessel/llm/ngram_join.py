@@ -29,7 +29,7 @@ from tessel.llm.words import find_words, mix, slices, window_hashes
 #: Share of the hash range that step 2 counts.
 COUNTED = 0.375
 #: N-grams of one block of a candidate cluster; two blocks meet in a task.
-BLOCK = 1_000_000
+BLOCK = 250_000
 
 
 def ngram_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -182,7 +182,9 @@ class PrefixTree:
 
 def _join_cluster(percent: int):
     """Links within one block, or between two blocks, of a candidate cluster."""
-    def run(table: pa.Table) -> pa.Table:
+    def run(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        # One id can have several texts with the same set.
+        table = table.take(np.unique(table["set_key"].to_numpy(), return_index=True)[1])
         keys = table["set_key"].to_numpy()
         blocks = table["block"].to_numpy()
         copies = table["copies"].to_numpy()
@@ -205,7 +207,7 @@ def _join_cluster(percent: int):
             return i
 
         links = np.zeros(len(sets), np.int64)
-        across = blocks.min() != blocks.max()
+        across = group[1].as_py() != group[2].as_py()
         for i, own in enumerate(sets):
             member[own] = True
             near = tree.matches(own, member, sizes, percent)
@@ -226,9 +228,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns one row per input row: `doc_id`, `n_grams` (size of its set), `n_links` (documents it
     links with, copies included) and `component_id` (least id that a chain of links reaches, its
     own included). Letters A-Z count as lower case. A null text, or one without words, has an
-    empty set and links with nothing; repeated rows link with each other; a null id is returned
-    with its set size and is never the least of a group unless all are null. Other columns are
-    not read. An empty input gives an empty result.
+    empty set and links with nothing; repeated rows link with each other. A row without an id
+    links with rows of an equal set, but not with near copies, and is never the least of a group
+    unless all are null. Other columns are not read. An empty input gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     keyed = pin(docs.mapInArrow(_set_keys(size), "doc_id long, n_grams long, set_key long"))
@@ -292,4 +294,4 @@ def _linked_sets(sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
     partner = F.explode(F.expr("sequence(0, n_blocks - 1)"))
     placed = placed.withColumn("partner", partner).withColumn("low", F.least("block", "partner")).withColumn("high", F.greatest("block", "partner"))
     return placed.groupBy("cluster", "low", "high").applyInArrow(
-        lambda table: _join_cluster(percent)(table), "set_key long, linked_to long, links long")
+        lambda group, table: _join_cluster(percent)(group, table), "set_key long, linked_to long, links long")

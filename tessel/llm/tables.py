@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +37,15 @@ def new_table(spark: SparkSession) -> str:
     """An unused path for a table in the shared checkpoint folder."""
     _ensure_folder(spark)
     return f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+
+
+def sample_texts(docs: DataFrame, chosen: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The texts of a few chosen ids in one partition, with the other column of `chosen`.
+
+    `chosen` has a column `id`, one more, and a number of rows that its maker bounds, so it is sent to
+    all readers of the texts. Of several texts with one id the first in order is taken.
+    """
+    value = next(c for c in chosen.columns if c != "id")
+    texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text is not null")
+    found = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max(value).alias(value))
+    return found.select("text", value).repartition(1)

@@ -42,7 +42,7 @@ def test_grades_and_languages_of_held_out_texts(spark):
     rows += [(i, text("vwxyz", ["fine"]), 2, "l2") for i in range(300, 400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, grade int, lang string")
     known, new = docs.where("doc_id % 4 > 0"), docs.where("doc_id % 4 = 0")
-    model = graded_quality.learn_grades(known, "text", F.col("grade"), 3)
+    model = graded_quality.learn_grades(known, known, F.col("grade"), 3)
     graded = graded_quality.grade_texts(new, model).collect()
     assert sum(round(r.expected_grade) == r.grade for r in graded) > 0.9 * len(graded)
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?"), (3, "12 !?")], "doc_id long, text string")
@@ -50,3 +50,10 @@ def test_grades_and_languages_of_held_out_texts(spark):
     profiles = language_profiles.learn(known)
     assert all(r.lang == r.lang_pred for r in language_profiles.identify(new, profiles).collect())
     assert {(r.lang_pred, r.score) for r in language_profiles.identify(odd, profiles).collect()} == {("und", 0.0)}
+
+
+def test_sources_with_a_long_common_name_get_shards_of_their_own(spark):
+    rows = [(i, f"crawl-2023-{'ab'[i % 2]}", i * 7 % 101, "clash") for i in range(4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, position string")
+    got = hilbert_shards.shard_by_curve(docs, ["source", "size"], 24, ["doc_id"]).toPandas()
+    assert (got.groupby("shard").source.nunique() == 1).all() and set(got.position) == {"clash"}

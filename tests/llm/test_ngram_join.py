@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from tessel.llm import ngram_join
 from tessel.llm.components import components
 from tessel.llm.ngram_join import PrefixTree, similar_documents
 
@@ -69,3 +70,19 @@ def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, j) for j in range(8, 60)] + [(60, 59), (300, 300)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert got == {**{i: 100 for i in range(101, 141)}, **{j: 7 for j in range(8, 61)}}
+
+
+def test_clusters_of_several_blocks_and_texts_that_differ_in_case(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK", 150)
+    rng = random.Random(7)
+    base = [f"w{i}" for i in range(60)]
+    rows = []
+    for i in range(40):
+        words = list(base)
+        for at in rng.sample(range(60), rng.randrange(3)):
+            words[at] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(3, rows[3][1].upper()), (40, "w1 w2"), (41, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in similar_documents(docs).select("doc_id", "n_grams", "n_links", "component_id").collect())
+    assert got == brute(rows)
