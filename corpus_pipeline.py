@@ -15,8 +15,8 @@ from tessel.llm.tables import new_table, pin
 
 
 def with_key(docs: DataFrame) -> DataFrame:
-    """Adds `row_key`, which only rows with the same id and text share; either may be null."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    """The columns that decide, and `row_key`, which only rows with the same id and text share; either may be null."""
+    return docs.select(F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text").alias("row_key"), "doc_id", "text", F.struct("*").alias("row"))
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +28,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     measured = pin(quality_rules.measure(keyed.select(F.col("row_key").alias("doc_id"), "text")))
     judged = quality_rules.judge(measured, quality_rules.fit_rules(measured))
     good = judged.where("quality.kept").select(F.col("doc_id").alias("row_key")).distinct()
-    return keyed.join(good, "row_key", "left_semi").select(*docs.columns)
+    return keyed.join(good, "row_key", "left_semi").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     placed = pin(members.join(first, "component_id").select("row_key", "copies", (F.col("row_key") == F.col("first_key")).alias("first")))
     single = keyed.join(placed.where("not first or copies > 1"), "row_key", "left_anti")
     repeated = keyed.join(placed.where("first and copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
-    return single.unionByName(repeated).select(*docs.columns)
+    return single.unionByName(repeated).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
