@@ -89,7 +89,7 @@ def with_seq(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str =
     out_schema = T.StructType(ranged.schema.fields + [T.StructField(_LOCAL, T.LongType(), False)])
     # Range bounds come from sampling, so the numbering and the per-partition counts must read
     # one materialised copy; it is written to the shared checkpoint folder.
-    numbered = _pin(ranged.mapInArrow(_local_numbering(by, arrow_schema), out_schema))
+    numbered = pin(ranged.mapInArrow(_local_numbering(by, arrow_schema), out_schema))
 
     # Per (group, partition) counts; only groups present in more than one partition need an
     # offset, and there are at most two such rows per partition.
@@ -107,7 +107,8 @@ def with_seq(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str =
     )
 
 
-def _pin(df: DataFrame) -> DataFrame:
+def pin(df: DataFrame) -> DataFrame:
+    """Computes a table once, writes it to the checkpoint folder and cuts its lineage."""
     from ..session import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)

@@ -19,7 +19,7 @@ from ..operators.knn import arrow_matrix, knn_join, majority_vote
 from ..operators.rows import assign_batches, spread, with_seq
 from ..operators.sequential import incremental_svm
 from ..sources import tsv as source
-from .common import table
+from .common import stored, table
 from .grid import accuracy_by
 
 BATCH = 100
@@ -271,25 +271,28 @@ def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel =
     return _folded_svm(spark, base, batch, kernel, C).drop("origin")
 
 
-CASCADE_UNITS = 2
+CASCADE_UNITS = 4
 CASCADE_EPOCHS = 10
-CASCADE_RATE = 0.01
+CASCADE_RATE = 0.001
 CASCADE_ACTIVATION = "tanh"
 
 
 def cascade_fit(spark, base, units: int = CASCADE_UNITS, epochs: int = CASCADE_EPOCHS, rate: float = CASCADE_RATE,
-                activation: str = CASCADE_ACTIVATION) -> DataFrame:
+                activation: str | cascade.Activation = CASCADE_ACTIVATION) -> DataFrame:
     """Grow a cascade network per file and return its loss history and the trained network.
 
-    All files train together: each epoch is one pass over every file's rows computing every
-    file's gradient. Rows: file_path, step (0-based position in the history), n_hidden (units
-    at that point), phase ('initial', 'frozen' or 'full'), loss and network. The last step of each
-    file has the trained units in ``network``, hidden ones first; on earlier steps it is null.
+    Rows: file_path, step (0-based position in the history), n_hidden (units at that point), phase
+    ('initial', 'frozen' or 'full'), loss and network. The last step of each file has the trained units
+    in ``network``, hidden ones first; on earlier steps it is null.
     """
-    rows = rows_of(spark, base)
-    widths = {r["file_path"]: r["d"] for r in rows.groupBy("file_path").agg(F.max(F.size("features")).alias("d")).collect()}
-    data = rows.select(F.col("file_path").alias("key"), "features", "label")
-    nets, record = cascade.grow(data, widths, units, activation, epochs, rate)
-    out = [(k, i, u, ph, float(x), cascade.units_of(nets[k]) if i == len(hist) - 1 else None)
-           for k, hist in record.items() for i, (u, ph, x) in enumerate(hist)]
-    return spark.createDataFrame(out, f"file_path string, step int, n_hidden int, phase string, loss double, network {cascade.UNITS}")
+    rows = rows_of(spark, base).withColumnRenamed("file_path", "key")
+    return cascade.grow_by_key(rows, units, activation, epochs, rate).withColumnRenamed("key", "file_path")
+
+
+def cascade_units(spark, base, path: str | None = None, **training) -> DataFrame:
+    """The network of each file that `cascade_fit` trains, one row per unit, stored for scoring.
+
+    Training options are those of `cascade_fit`; ``path`` says where the table is written.
+    """
+    trained = cascade_fit(spark, base, **training).where("network is not null")
+    return stored(trained.select("file_path", F.inline("network")), "cascade-units", path)
