@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import hopfield, images as img
-from ..operators.knn import knn_join, majority_vote
+from ..operators.knn import arrow_matrix, knn_join, majority_vote
+from ..operators.merged_svm import fit_pairwise
 from ..operators.rows import concat_ordered, select_positions, with_seq
 from ..operators.templates import class_templates, match_templates, template_distances
 from ..sources import digits as source
@@ -192,3 +194,23 @@ def knn_accuracy(spark, base, k: int = K) -> DataFrame:
     return p.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("prediction") == F.col("label")).alias("n_correct")).withColumn(
         "accuracy", F.col("n_correct") / F.col("n")
     )
+
+
+def svm_predict(spark, base, C: float = 1.0) -> DataFrame:
+    """The digit of every test image by the votes of linear classifiers between all pairs of digits.
+
+    They are fitted on all training images; without any, predictions are null.
+    """
+    d = digit_set(spark, base)
+    train = d.where("split = 'train'").select(F.col("image_id").alias("id"), F.col("pixels").alias("features"), "label")
+    model = fit_pairwise(train, C)
+    test = d.where("split = 'test'").select("image_id", "label", "pixels")
+    if model is None:
+        return test.select("image_id", "label", F.lit(None).cast("int").alias("prediction"))
+
+    def predict(batches):
+        for rb in batches:
+            found = model.predict(arrow_matrix(rb.column(2), rb.num_rows)) if rb.num_rows else []
+            yield pa.RecordBatch.from_arrays([rb.column(0), rb.column(1), pa.array(found, pa.int32())], names=["image_id", "label", "prediction"])
+
+    return test.mapInArrow(predict, "image_id long, label int, prediction int")

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from ..operators import cascade, svm
 from ..operators.encoding import discrete_steps, fit_cyclical
 from ..operators.knn import arrow_matrix, knn_join, majority_vote
-from ..operators.rows import assign_batches, spread, with_seq
+from ..operators.merged_svm import decide, fit_merged
+from ..operators.rows import assign_batches, pin, spread, with_seq
 from ..operators.sequential import incremental_svm
 from ..sources import tsv as source
 from .common import stored, table
@@ -212,13 +213,10 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
-def _fit_file(kernel: svm.Kernel, C: float, max_rows: int):
+def _fit_file(kernel: svm.Kernel, C: float):
     def fit(tbl: pa.Table) -> pa.Table:
-        n = tbl.num_rows
-        x = arrow_matrix(tbl.column("features"), n)
-        y = np.asarray(tbl.column("label").to_numpy(zero_copy_only=False), dtype=bool)
-        chosen = np.arange(n) if n <= max_rows else np.sort(np.random.default_rng(0).choice(n, max_rows, replace=False))
-        model = svm.fit(x[chosen], y[chosen], kernel, C)
+        x = arrow_matrix(tbl.column("features"), tbl.num_rows)
+        model = svm.fit(x, tbl.column("label").to_numpy(zero_copy_only=False), kernel, C)
         dec = model.decision(x)
         return pa.Table.from_arrays(
             [tbl.column("file_path"), tbl.column("line_no"), pa.array(dec, pa.float64(), mask=np.isnan(dec)), pa.array(model.predict(x))],
@@ -229,12 +227,19 @@ def _fit_file(kernel: svm.Kernel, C: float, max_rows: int):
 
 
 def svm_fit(spark, base, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C, max_rows: int = svm.MAX_FIT_ROWS) -> DataFrame:
-    """Decision value and prediction of every valid row by a C-SVM fitted on its file.
+    """Decision value and prediction of every valid row by a C-SVM fitted on all rows of its file.
 
-    A file with more than ``max_rows`` valid rows is fitted on a random choice of that many.
+    A file with up to ``max_rows`` valid rows is fitted and scored in one task. Larger ones are fitted in
+    parts whose support vectors are merged, and scored in blocks.
     """
     rows = rows_of(spark, base).select("file_path", "line_no", "features", "label")
-    return spread(rows, ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C, max_rows), FIT_SCHEMA)
+    large = pin(rows.groupBy("file_path").count().where(F.col("count") > max_rows).select("file_path"))
+    if large.isEmpty():
+        return spread(rows, ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C), FIT_SCHEMA)
+    small = spread(rows.join(large, "file_path", "left_anti"), ["file_path"]).groupBy("file_path").applyInArrow(_fit_file(kernel, C), FIT_SCHEMA)
+    split = pin(rows.join(large, "file_path", "left_semi").withColumnRenamed("line_no", "id"))
+    scored = decide(split, fit_merged(split, "file_path", kernel, C), "file_path", kernel)
+    return small.unionAll(scored.select("file_path", F.col("id").alias("line_no"), "decision", "prediction"))
 
 
 def svm_train_accuracy(spark, base) -> DataFrame:
