@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.llm.tables import give_back_memory, tidy
+
 #: How a text is cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -140,6 +142,7 @@ def _reassemble(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         many = length[own]
         at = np.repeat(start[own] - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
         found.append(ids[at].tobytes())
+    give_back_memory()
     return pa.table({"row": rows, "ids": pa.array(found, pa.binary())})
 
 
@@ -160,15 +163,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text_column: str = "text")
     kind = rows.schema["row"].dataType
     binary = lambda *fields: [T.StructField(f, T.BinaryType()) for f in fields]
     asked = T.StructType([T.StructField("bucket", T.IntegerType()), *binary("sizes", "words")])
-    chunks = rows.mapInArrow(_chunks(n_buckets), T.StructType([
+    chunks = rows.mapInArrow(tidy(_chunks(n_buckets)), T.StructType([
         T.StructField("chunk", T.LongType()), T.StructField("rows", T.ArrayType(kind)), *binary("sizes", "numbers", "buckets"), T.StructField("asked", T.ArrayType(asked))]))
     # Both uses take all columns, so that they read one exchange and texts are split once.
     placed = chunks.repartition(max(1, round(total / CHUNK_BYTES / 2)), "chunk")
     table = docs.sparkSession.sparkContext.broadcast(ranks)
     answers = (
-        placed.mapInArrow(_requests, "chunk long, bucket int, sizes binary, words binary")
+        placed.mapInArrow(tidy(_requests), "chunk long, bucket int, sizes binary, words binary")
         .repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_encode(table), "chunk long, bucket int, n_ids binary, ids binary")
+        .mapInArrow(tidy(_encode(table)), "chunk long, bucket int, n_ids binary, ids binary")
     )
     joined = placed.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         lambda chunk, answers: _reassemble(chunk, answers), T.StructType([T.StructField("row", kind), *binary("ids")]))
@@ -188,7 +191,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     tokens = tokens.drop("decoded")
     tokens_at = tokens.columns.index("ids")
-    return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField("decoded", T.BinaryType())]))
+    return tokens.mapInArrow(tidy(run), T.StructType([*tokens.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
 def vocabulary_path(folder: str | None = None) -> str:

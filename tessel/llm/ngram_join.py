@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.components import components
-from tessel.llm.tables import pin
+from tessel.llm.tables import give_back_memory, pin, tidy
 from tessel.llm.words import find_words, mix, slices, window_hashes
 
 #: Share of the hash range that step 2 counts.
@@ -218,6 +218,8 @@ def _join_cluster(percent: int):
                 a, b = find(i), find(int(j))
                 root[max(a, b)] = min(a, b)
         top = np.array([find(i) for i in range(len(sets))])
+        if len(items) > BLOCK // 10:
+            give_back_memory()
         return pa.table({"set_key": keys, "linked_to": keys[top], "links": links})
     return run
 
@@ -233,12 +235,12 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     unless all are null. Other columns are not read. An empty input gives an empty result.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    keyed = pin(docs.mapInArrow(_set_keys(size), "doc_id long, n_grams long, set_key long"))
+    keyed = pin(docs.mapInArrow(tidy(_set_keys(size)), "doc_id long, n_grams long, set_key long"))
     classes = keyed.where("n_grams > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_grams").alias("n_grams"))
 
     alone = (
-        docs.select("text").mapInArrow(_counted_grams(size), "gram long, set_key long")
+        docs.select("text").mapInArrow(tidy(_counted_grams(size)), "gram long, set_key long")
         .repartition("gram").groupBy("gram").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
         .where("set_key = other").groupBy("set_key").agg(F.count("*").alias("n_alone"))
     )
@@ -250,7 +252,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sets = pin(
         docs.join(hopeful, docs.doc_id == hopeful.first_id, "left_semi")
         .dropDuplicates(["doc_id", "text"]).select("text")  # needs no exchange after the join
-        .mapInArrow(_whole_sets(size), "set_key long, grams array<long>")
+        .mapInArrow(tidy(_whole_sets(size)), "set_key long, grams array<long>")
     )
     linked = pin(_linked_sets(sets, classes.select("set_key", "copies", "n_grams"), percent))
     groups = components(linked.select(F.col("set_key").alias("u"), F.col("linked_to").alias("v")))

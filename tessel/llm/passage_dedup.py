@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.llm.tables import tidy
 from tessel.llm.words import find_words, mix, slices, window_hashes
 
 #: A perfect difference set: every remainder modulo 21 is a difference of two of its members.
@@ -147,9 +148,9 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     placed = docs.repartition(id_column)
     at = names.index(text_column), names.index(id_column)
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text")).where("doc_id is not null")
-    anchors = repeated(texts.mapInArrow(_anchors(window), PLACES), "anchors").withColumnRenamed("doc_id", "anchored_id")
+    anchors = repeated(texts.mapInArrow(tidy(_anchors(window)), PLACES), "anchors").withColumnRenamed("doc_id", "anchored_id")
     near = placed.join(anchors, placed[id_column] == anchors["anchored_id"], "left").select(*[placed[f"`{c}`"] for c in names], "anchors")
-    starts = repeated(near.mapInArrow(_near_anchors(window, *at), PLACES), "repeated_starts").withColumnRenamed("doc_id", "started_id")
+    starts = repeated(near.mapInArrow(tidy(_near_anchors(window, *at)), PLACES), "repeated_starts").withColumnRenamed("doc_id", "started_id")
     joined = placed.join(starts, placed[id_column] == starts["started_id"], "left").select(*[placed[f"`{c}`"] for c in names], "repeated_starts")
     schema = T.StructType([*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return joined.mapInArrow(_cut(window, names, names.index(text_column)), schema)
+    return joined.mapInArrow(tidy(_cut(window, names, names.index(text_column))), schema)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +51,24 @@ def sample_texts(docs: DataFrame, chosen: DataFrame, id_column: str, text_column
     texts = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")).where("text is not null")
     found = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.max(value).alias(value))
     return found.select("text", value).repartition(1)
+
+
+def give_back_memory() -> None:
+    """Returns freed memory to the system, where its C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidy(run):
+    """A function over batches whose process gives its memory back at the end.
+
+    Python workers wait for further tasks, and would hold on to the most that they ever used.
+    """
+    def tidied(batches):
+        try:
+            yield from run(batches)
+        finally:
+            give_back_memory()
+    return tidied
