@@ -136,23 +136,19 @@ def batch_counts(df: DataFrame, by: Sequence[str], batch: str = "batch_id") -> D
     return df.where(F.col(batch).isNotNull()).groupBy(*by, batch).agg(F.count(F.lit(1)).alias("n"))
 
 
-def select_positions(df: DataFrame, positions: Sequence[int], seq: str = "seq", by: Sequence[str] = ()) -> DataFrame:
+def select_positions(df: DataFrame, positions: Sequence[int], seq: str = "seq") -> DataFrame:
     """Rows by an ordered list of positions, which sets output order and may repeat rows.
 
-    Adds ``out_pos`` (index in the list) and ``position``. An out-of-range position raises at
-    execution. The list is a parameter, so it is joined as a small broadcast table.
+    Adds ``out_pos`` (index in the list) and ``position``. Positions must be dense from 0; one out of
+    range is an error. The list is a parameter, so it is joined as a small broadcast table.
     """
-    spark = df.sparkSession
-    picks = spark.createDataFrame(
-        [(i, int(p)) for i, p in enumerate(positions)], "out_pos long, position long"
-    )
-    joined = F.broadcast(picks).join(
-        df.withColumn("__hit", F.lit(True)), F.col("position") == F.col(seq), "left"
-    )
-    return joined.withColumn(
-        "__hit",
-        F.when(F.col("__hit").isNull(), F.raise_error(F.concat(F.lit("position out of range: "), F.col("position").cast("string")))).otherwise(F.col("__hit")),
-    ).where(F.col("__hit")).drop("__hit")
+    wanted = [int(p) for p in positions]
+    if wanted:
+        n = df.agg(F.coalesce(F.max(seq), F.lit(-1))).first()[0] + 1
+        if outside := [p for p in wanted if not 0 <= p < n]:
+            raise ValueError(f"position out of range: {outside[0]}")
+    picks = df.sparkSession.createDataFrame(list(enumerate(wanted)), "out_pos long, position long")
+    return df.join(F.broadcast(picks), F.col(seq) == F.col("position"))
 
 
 def concat_ordered(first: DataFrame, second: DataFrame, order: Sequence[str], name: str = "seq") -> DataFrame:

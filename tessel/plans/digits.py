@@ -14,7 +14,7 @@ from ..operators.merged_svm import fit_pairwise
 from ..operators.rows import concat_ordered, select_positions, with_seq
 from ..operators.templates import class_templates, match_templates, template_distances
 from ..sources import digits as source
-from .common import table
+from .common import stored, table
 from .grid import accuracy_by
 
 HOPFIELD_LABELS = (2, 8)
@@ -30,9 +30,9 @@ def digit_set(spark: SparkSession, base: str, labels: Sequence[int] = source.DEF
     return kept
 
 
-def set_load(spark, base, labels=source.DEFAULT_LABELS) -> DataFrame:
-    """Valid images of the chosen classes: image_id, split, label, height, width, pixels."""
-    return digit_set(spark, base, labels)
+def set_load(spark, base, labels=source.DEFAULT_LABELS, path: str | None = None) -> DataFrame:
+    """Valid images of the chosen classes, stored at ``path``: image_id, split, label, height, width, pixels."""
+    return stored(digit_set(spark, base, labels), "digit-set", path)
 
 
 def set_quarantine(spark, base) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.knn import knn_join, majority_vote
 from ..operators.rows import assign_batches, batch_counts
 from ..sources import grid as source
-from .common import table
+from .common import stored, table
 
 WINDOW = 1000
 BATCH = 500
@@ -30,10 +30,10 @@ def encoded_stream(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame
     return stream, quarantine
 
 
-def stream_load(spark: SparkSession, base: str) -> DataFrame:
-    """The encoded labelled stream: feed_id, line_no, seq, features, label."""
+def stream_load(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """The encoded labelled stream, stored at ``path``: feed_id, line_no, seq, features, label."""
     stream, _ = encoded_stream(spark, base)
-    return stream.select("feed_id", "line_no", "seq", "features", "label")
+    return stored(stream.select("feed_id", "line_no", "seq", "features", "label"), "encoded-stream", path)
 
 
 def quarantine(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ..sources import scans as source
-from .common import table
+from .common import stored, table
 
 
 def folder_listing(spark, base, extension: str = "tif") -> DataFrame:
@@ -20,9 +20,10 @@ def resize(spark, base, side: int = 32) -> DataFrame:
     return source.grey_images(table(spark, base, "image_files"), side)
 
 
-def folder_load(spark, base, side: int = 128) -> DataFrame:
+def folder_load(spark, base, side: int = 128, path: str | None = None) -> DataFrame:
+    """Every decoded scan as a square grey image, stored at ``path``."""
     images, _ = source.load_folder(table(spark, base, "image_files"), side)
-    return images
+    return stored(images, "image-set", path)
 
 
 def folder_quarantine(spark, base, side: int = 128) -> DataFrame:

@@ -39,9 +39,9 @@ def rows_of(spark, base) -> DataFrame:
     return rows
 
 
-def dataset_load(spark, base) -> DataFrame:
-    """Valid labelled rows: file_path, line_no, features, label."""
-    return rows_of(spark, base)
+def dataset_load(spark, base, path: str | None = None) -> DataFrame:
+    """Valid labelled rows, stored at ``path``: file_path, line_no, features, label."""
+    return stored(rows_of(spark, base), "labelled-rows", path)
 
 
 def quarantine(spark, base) -> DataFrame:
@@ -143,8 +143,10 @@ def local_svm_predict(spark, base, k: int = LOCAL_K, C: float = 1.0) -> DataFram
     Unanimous rows are settled with plain aggregation; only the rest reach Python, each with its
     k neighbour rows gathered into one array (k is a parameter, so the group size is bounded).
     """
-    nb = neighbours(spark, base, k)
-    rows = rows_of(spark, base)
+    return _local_svm(neighbours(spark, base, k), rows_of(spark, base), C)
+
+
+def _local_svm(nb: DataFrame, rows: DataFrame, C: float) -> DataFrame:
     agree = nb.groupBy("file_path", "line_no").agg(
         F.min(F.col("n_label").cast("int")).alias("__lo"), F.max(F.col("n_label").cast("int")).alias("__hi")
     )
@@ -276,6 +278,46 @@ def incremental_svm_model(spark, base, batch: int = BATCH, kernel: svm.Kernel =
     return _folded_svm(spark, base, batch, kernel, C).drop("origin")
 
 
+FOLDS = 10
+
+
+def cross_validation(spark, base, k: int = K, local_k: int = LOCAL_K, kernel: svm.Kernel = FIT_KERNEL, C: float = FIT_C, folds: int = FOLDS) -> DataFrame:
+    """How often each classifier is right about rows that it has not learned from, per file.
+
+    Row number modulo ``folds`` is a row's fold, and each row is predicted from the file's other folds: by
+    the vote of its k nearest rows, by a linear SVM among the ``local_k`` nearest, and by a kernel
+    SVM, fitted once per fold. Rows: file_path, n and the right predictions of each. Files with a
+    single row have nothing to learn from and are left out.
+    """
+    rows = pin(sequenced(spark, base).select("file_path", "line_no", "features", "label", (F.col("seq") % folds).cast("int").alias("fold")))
+    others = F.explode(F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda f: f != F.col("own")))
+    # Every row is handed to the folds that may learn from it, so that no pair has to be thrown away.
+    known = rows.withColumnRenamed("fold", "own").withColumn("fold", others)
+    nb = pin(knn_join(
+        rows.select("file_path", "fold", "line_no", "features"),
+        known.select("file_path", "fold", F.col("line_no").alias("n_line"), "features", F.col("label").alias("n_label")),
+        max(k, local_k), by=["file_path", "fold"], query_id="line_no", cand_order="n_line", payload=["n_label"]))
+    votes = majority_vote(nb.where(F.col("rank") <= k), ["file_path", "line_no"], label="n_label")
+    local = _local_svm(nb.where(F.col("rank") <= local_k), rows, C)
+
+    def predict_fold(tbl: pa.Table) -> pa.Table:
+        x, y = arrow_matrix(tbl["features"], tbl.num_rows), tbl["label"].to_numpy(zero_copy_only=False).astype(bool)
+        asked = tbl["asked"].to_numpy(zero_copy_only=False).astype(bool)
+        found = svm.fit(x[~asked], y[~asked], kernel, C).predict(x[asked]) if asked.any() and not asked.all() else []
+        kept = tbl.filter(pa.array(asked)) if len(found) else tbl.slice(0, 0)
+        return pa.table({"file_path": kept["file_path"], "line_no": kept["line_no"], "prediction": pa.array(found, pa.bool_())})
+
+    both = rows.withColumn("asked", F.lit(True)).unionByName(known.drop("own").withColumn("asked", F.lit(False)))
+    whole = spread(both, ["file_path", "fold"]).groupBy("file_path", "fold").applyInArrow(predict_fold, "file_path string, line_no long, prediction boolean")
+    right = None
+    for name, found in (("knn", votes), ("local_svm", local), ("svm", whole)):
+        part = found.select("file_path", "line_no", "prediction", F.lit(name).alias("classifier"))
+        right = part if right is None else right.unionAll(part)
+    judged = right.join(rows.select("file_path", "line_no", "label"), ["file_path", "line_no"])
+    count = lambda name: F.count_if((F.col("classifier") == name) & (F.col("prediction") == F.col("label"))).alias(f"n_correct_{name}")
+    return judged.groupBy("file_path").agg(F.count_if(F.col("classifier") == "svm").alias("n"), *map(count, ("knn", "local_svm", "svm")))
+
+
 CASCADE_UNITS = 4
 CASCADE_EPOCHS = 10
 CASCADE_RATE = 0.001

@@ -57,6 +57,17 @@ def _any_null(cols) -> Column:
     return out
 
 
+def features() -> Column:
+    """The feature vector of a reading that has its weekday's sine and cosine."""
+    return F.array("sin", "cos", *[F.col(c).cast("double") for c in PLAIN_FEATURES])
+
+
+def encode_readings(ticks: DataFrame, encoder: DataFrame) -> DataFrame:
+    """Complete readings with their ``features``, whether or not they have a label."""
+    known = ticks.where(~_any_null(REQUIRED)).join(F.broadcast(encoder.select("day", "sin", "cos")), "day")  # a row per weekday
+    return known.withColumn("features", features())
+
+
 def load_stream(ticks: DataFrame, labels: DataFrame, encoder: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(encoded stream, quarantine). The stream gets ``seq``, the 0-based position per feed.
 
@@ -66,7 +77,6 @@ def load_stream(ticks: DataFrame, labels: DataFrame, encoder: DataFrame | None =
     encoder = fit_day_encoder(ticks) if encoder is None else encoder
     encoded = pair(ticks, labels).join(encoder.select("day", "sin", "cos"), "day", "left")
     encoded = encoded.withColumn("reason", F.coalesce("reason", F.when(F.col("sin").isNull(), F.lit("unseen_day"))))
-    features = F.array("sin", "cos", *[F.col(c).cast("double") for c in PLAIN_FEATURES])
     accepted = encoded.where(F.col("reason").isNull()).select(
-        *KEY, "exchange", features.alias("features"), (F.col("label") == 1).alias("label"))
+        *KEY, "exchange", features().alias("features"), (F.col("label") == 1).alias("label"))
     return with_seq(accepted, ["feed_id"], ["line_no"], "seq"), encoded.where(F.col("reason").isNotNull()).select(*KEY, "reason")
