@@ -38,8 +38,8 @@ def test_streams_equal_batch_jobs_after_a_restart(spark, halves):
         encoder = source.fit_day_encoder(ticks)
         arrived = streams.arrivals(*(streams.file_stream(spark, f"{work}/{name}") for name in ("grid_ticks", "grid_labels")))
         got = [*streams.ingest(arrived, encoder, f"{work}/ingest"),
-               streams.evaluate(arrived, encoder, f"{work}/knn", WINDOW, BATCH, knn),
-               streams.evaluate(arrived, encoder, f"{work}/fold", BATCH, BATCH, fold)]
+               streams.evaluate(arrived, encoder, f"{work}/knn", WINDOW, BATCH, WINDOW, knn),
+               streams.evaluate(arrived, encoder, f"{work}/fold", BATCH, BATCH, WINDOW, fold)]
         stream, quarantine = source.load_stream(ticks, labels)
         want = [stream, quarantine,
                 grid.accuracy_by(grid.knn_predictions_of(stream, WINDOW, BATCH, 9), ["feed_id", "batch_id"]),
@@ -54,3 +54,36 @@ def test_a_day_that_the_encoder_lacks_goes_to_quarantine(spark, small):
     encoder = source.fit_day_encoder(ticks).where("day != 3")
     _, quarantine = source.load_stream(ticks, labels, encoder)
     assert quarantine.where("reason = 'unseen_day'").count() > 0
+
+
+def test_rows_in_order_are_scored_from_state(spark, small, tmp_path, monkeypatch):
+    """Only a row from before a feed's state makes the landed rows be read."""
+    window, batch = 60, 20
+    score = grid_streaming.from_first_batch(
+        lambda s: grid.accuracy_by(grid.knn_predictions_of(s, window, batch, 3), ["feed_id", "batch_id"]), batch)
+    names = ("grid_ticks", "grid_labels")
+    held_back = F.expr("line_no in (7, 8)")
+    tables = {name: spark.read.parquet(f"{small}/{name}.parquet").where("feed_id in (1000, 1001) and line_no < 500") for name in names}
+    encoder = source.fit_day_encoder(tables["grid_ticks"]).checkpoint()
+    reads = []
+    read = streams.read_arrivals
+    monkeypatch.setattr(streams, "read_arrivals", lambda *args: reads.append(1) or read(*args))
+
+    def arrive(rows_of) -> list[str]:
+        for name, rows in tables.items():
+            rows.where(rows_of).write.mode("append").parquet(f"{tmp_path}/{name}")
+        arrived = streams.arrivals(*(streams.file_stream(spark, f"{tmp_path}/{name}") for name in names))
+        got = streams.evaluate(arrived, encoder, f"{tmp_path}/stream", window, batch, window, score)
+        return sorted(map(str, got.select("feed_id", "batch_id", "n", "n_correct", "accuracy").collect()))
+
+    def expected() -> list[str]:
+        stream, _ = source.load_stream(*(spark.read.parquet(f"{tmp_path}/{name}") for name in names), encoder)
+        return sorted(map(str, grid.accuracy_by(grid.knn_predictions_of(stream, window, batch, 3), ["feed_id", "batch_id"]).collect()))
+
+    for start, end in ((0, 200), (200, 330), (330, 500)):
+        # Every 50th row comes one step late, which the state can take.
+        got = arrive(F.expr(f"line_no - if(line_no % 50 = 49 and line_no < 450, -10, 0) between {start} and {end - 1}") & ~held_back)
+        assert got == expected() and got
+    assert not reads
+    assert arrive(held_back) == expected()
+    assert reads
