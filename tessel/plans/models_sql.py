@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the stored-classifier jobs."""
 
-from .grid_sql import _STREAM
+from .grid_sql import _DAY_ENCODER, _STREAM
 
 _CHECK = """
 m AS (SELECT model_id, lower(trim(kernel)) AS kernel_name, n_features, gamma, degree, coef0, intercept FROM svm_models),
@@ -19,20 +19,23 @@ WITH {_CHECK}
 SELECT model_id, kernel_name, n_support, n_bad, reason IS NULL AS valid, reason FROM checked
 """
 
-_SCORES = f"""
-{_STREAM},
+_KERNEL_TERMS = f"""
 {_CHECK},
 sv AS (
   SELECT s.model_id, s.features AS v, s.dual_coef, k.kernel_name, k.gamma, k.degree, k.coef0, k.intercept
   FROM support_vectors s JOIN checked k USING (model_id) WHERE k.reason IS NULL),
 terms AS (
-  SELECT sv.model_id, st.feed_id, st.line_no, st.label, st.exchange, sv.intercept,
+  SELECT sv.model_id, st.*, sv.intercept,
          sv.dual_coef * CASE sv.kernel_name
            WHEN 'linear' THEN list_inner_product(st.features, sv.v)
            WHEN 'rbf' THEN exp(-sv.gamma * list_distance(st.features, sv.v) ** 2)
            WHEN 'poly' THEN pow(sv.gamma * list_inner_product(st.features, sv.v) + sv.coef0, sv.degree)
            ELSE tanh(sv.gamma * list_inner_product(st.features, sv.v) + sv.coef0) END AS t
-  FROM stream st, sv),
+  FROM stream st, sv)"""
+
+_SCORES = f"""
+{_STREAM},
+{_KERNEL_TERMS},
 scores AS (
   SELECT model_id, feed_id, line_no, any_value(label) AS label, any_value(exchange) AS exchange,
          sum(t) + any_value(intercept) AS decision
@@ -49,3 +52,17 @@ SELECT model_id, exchange, count(*) AS n, count_if((decision > 0) = label) AS n_
        count_if((decision > 0) = label) / count(*) AS accuracy
 FROM scores GROUP BY ALL
 """
+
+LIVE_PREDICTIONS = f"""
+WITH {_DAY_ENCODER},
+stream AS (
+  SELECT DISTINCT t.feed_id, t.line_no, t.received_at AT TIME ZONE 'UTC' AS received_at,
+         [sin(e.angle), cos(e.angle), t.period, t.demand_a, t.price_b, t.demand_b, t.transfer] AS features
+  FROM grid_ticks t JOIN encoder e ON e.day = t.day
+  WHERE t.period IS NOT NULL AND t.demand_a IS NOT NULL AND t.price_b IS NOT NULL
+    AND t.demand_b IS NOT NULL AND t.transfer IS NOT NULL),
+{_KERNEL_TERMS}
+SELECT model_id, feed_id, line_no, received_at, sum(t) + any_value(intercept) AS decision,
+       sum(t) + any_value(intercept) > 0 AS prediction
+FROM terms GROUP BY model_id, feed_id, line_no, received_at
+"""

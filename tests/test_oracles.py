@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import duckdb_frame, mismatches
-from tessel.plans import digits, digits_sql, grid, grid_sql, models, models_sql, scans, scans_sql, tsv, tsv_sql
+from tessel.plans import digits, digits_sql, grid, grid_sql, grid_streaming, models, models_sql, scans, scans_sql, tsv, tsv_sql
 
 CASES = [
     (grid.stream_load, grid_sql.ENCODED_STREAM, ["feed_id", "line_no"]),
@@ -40,6 +40,8 @@ CASES = [
     (models.svm_model_check, models_sql.SVM_MODEL_CHECK, ["model_id"]),
     (models.svm_predict, models_sql.SVM_PREDICT, ["model_id", "feed_id", "line_no"]),
     (models.svm_model_accuracy, models_sql.SVM_MODEL_ACCURACY, ["model_id", "exchange"]),
+    (grid_streaming.live_predict, models_sql.LIVE_PREDICTIONS, ["model_id", "feed_id", "line_no", "received_at"]),
+    (digits.pixels_long, digits_sql.PIXELS_LONG, ["image_id", "row", "col"]),
     (scans.folder_listing, scans_sql.FOLDER_LISTING, ["path"]),
 ]
 
