@@ -104,71 +104,37 @@ def _optimise(K: np.ndarray | KernelRows, y: np.ndarray, C: float, eps: float, a
               max_iter: int | None = None) -> tuple[np.ndarray, float, np.ndarray]:
     """Improves a feasible ``alpha`` with gradient ``G`` up to the optimum: alpha, intercept, gradient."""
     n = len(y)
-    QD = K.diagonal()
+    diagonal = K.diagonal()
     max_iter = max_iter or max(500_000, 100 * n)
     pos = y > 0
+    slope = -y * G
+    # Added to the slopes, these rule out rows whose alpha can't move up or down along y.
+    up = np.where(np.where(pos, alpha < C, alpha > 0), 0.0, -np.inf)
+    down = np.where(np.where(pos, alpha > 0, alpha < C), 0.0, np.inf)
     for _ in range(max_iter):
-        at_upper = alpha >= C
-        at_lower = alpha <= 0
-        up = np.where(pos, ~at_upper, ~at_lower)
-        low = np.where(pos, ~at_lower, ~at_upper)
-        score = -y * G
-        if not up.any() or not low.any():
+        i = int((slope + up).argmax())
+        top = slope[i] + up[i]
+        gap = top - (slope + down)
+        if not gap.max() >= eps:
             break
-        su = np.where(up, score, -np.inf)
-        i = int(np.argmax(su))
-        gmax = su[i]
-        sl = np.where(low, score, np.inf)
-        gmin = sl.min()
-        if gmax - gmin < eps:
-            break
-        Qi = y[i] * y * K[i]
-        bdiff = gmax - score
-        cand = low & (bdiff > 0)
-        if not cand.any():
-            break
-        a = QD[i] + QD - 2.0 * y[i] * y * Qi
-        a = np.where(a > 0, a, TAU)
-        obj = np.where(cand, -(bdiff * bdiff) / a, np.inf)
-        j = int(np.argmin(obj))
-        Qj = y[j] * y * K[j]
-        ai, aj = alpha[i], alpha[j]
-        if y[i] != y[j]:
-            quad = QD[i] + QD[j] + 2.0 * Qi[j]
-            quad = quad if quad > 0 else TAU
-            delta = (-G[i] - G[j]) / quad
-            diff = ai - aj
-            ni, nj = ai + delta, aj + delta
-            if diff > 0:
-                if nj < 0:
-                    nj, ni = 0.0, diff
-            elif ni < 0:
-                ni, nj = 0.0, -diff
-            if diff > 0:
-                if ni > C:
-                    ni, nj = C, C - diff
-            elif nj > C:
-                nj, ni = C, C + diff
-        else:
-            quad = QD[i] + QD[j] - 2.0 * Qi[j]
-            quad = quad if quad > 0 else TAU
-            delta = (G[i] - G[j]) / quad
-            total = ai + aj
-            ni, nj = ai - delta, aj + delta
-            if total > C:
-                if ni > C:
-                    ni, nj = C, total - C
-            elif nj < 0:
-                nj, ni = 0.0, total
-            if total > C:
-                if nj > C:
-                    nj, ni = C, total - C
-            elif ni < 0:
-                ni, nj = 0.0, total
-        G += Qi * (ni - ai) + Qj * (nj - aj)
-        alpha[i], alpha[j] = ni, nj
+        row = K[i]
+        # The partner that promises the largest gain; a curvature of 0 or less counts as TAU.
+        curve = np.maximum(diagonal + diagonal[i] - 2.0 * row, TAU)
+        j = int((np.square(np.maximum(gap, 0.0)) / curve).argmax())
+        room_i = C - alpha[i] if pos[i] else alpha[i]
+        room_j = alpha[j] if pos[j] else C - alpha[j]
+        step = min(gap[j] / curve[j], room_i, room_j)
+        for k, direction, room in ((i, 1, room_i), (j, -1, room_j)):
+            rising = pos[k] == (direction > 0)
+            # A row that uses up its room lands on the bound exactly.
+            alpha[k] = (C if rising else 0.0) if step == room else alpha[k] + (step if rising else -step)
+            can_rise, can_fall = alpha[k] < C, alpha[k] > 0
+            up[k] = 0.0 if (can_rise if pos[k] else can_fall) else -np.inf
+            down[k] = 0.0 if (can_fall if pos[k] else can_rise) else np.inf
+        slope -= step * (row - K[j])
     else:
         raise RuntimeError(f"no solution within {max_iter} steps for {n} rows")
+    G = -y * slope
     # Intercept: average over free variables, else the middle of the feasible interval.
     yG = y * G
     free = (alpha > 0) & (alpha < C)
