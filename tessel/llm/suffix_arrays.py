@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.passage_dedup import PLACES, places, repeated
+from tessel.llm.tables import tidy
 from tessel.llm.words import _BYTE, mix, range_hashes, slices
 
 SHARD_BYTES = 1 << 20
@@ -276,16 +277,16 @@ def remove_earlier_strings(docs: DataFrame, id_column: str = "doc_id", text_colu
     repeated row is the same place and not a copy, and a row without an id is compared with nothing.
     """
     placed = docs.select(F.col(f"`{id_column}`").cast("long").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
-    anchors = repeated(placed.where("doc_id is not null").mapInArrow(_anchors(length), PLACES), "anchors")
+    anchors = repeated(placed.where("doc_id is not null").mapInArrow(tidy(_anchors(length)), PLACES), "anchors")
     texts = placed.repartition("doc_id")  # all joins are outer, so that they read this one exchange
-    rows = texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(_contexts(length), CONTEXTS).repartition("key")
+    rows = texts.join(anchors, "doc_id", "left").select("doc_id", "text", "anchors").mapInArrow(tidy(_contexts(length)), CONTEXTS).repartition("key")
     alike = Window.partitionBy("key", "context").orderBy("doc_id", "start")
     kinds = F.count_if((F.col("nth") == 1) & ~F.col("settled")).over(Window.partitionBy("key"))
     judged = rows.withColumn("nth", F.rank().over(alike)).withColumn("kinds", kinds)
     late = judged.where("settled or nth > 1").select("doc_id", "start", "stop")
     differing = judged.where("not settled and nth = 1 and kinds > 1").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "stop")).alias("contexts"))
-    contents = texts.join(differing, "doc_id", "left").select("doc_id", "text", "contexts").mapInArrow(_contents, CONTENTS)
-    compared = contents.repartition("key").sortWithinPartitions("key").mapInArrow(_compare(length), SPANS)
+    contents = texts.join(differing, "doc_id", "left").select("doc_id", "text", "contexts").mapInArrow(tidy(_contents), CONTENTS)
+    compared = contents.repartition("key").sortWithinPartitions("key").mapInArrow(tidy(_compare(length)), SPANS)
     spans = late.unionAll(compared).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        _cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+        tidy(_cut), "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
