@@ -8,6 +8,8 @@ Rows are independent, so recall is a map stage over Arrow batches with no shuffl
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from .knn import arrow_matrix
 
 MAX_PATTERNS = 10_000
+STATE_ROWS = 256  # states that are updated together; a task's memory depends on them, not on its rows
 
 
 def weights(patterns: DataFrame, pattern_id: str = "label", pixels: str = "pixels") -> DataFrame:
@@ -92,6 +95,13 @@ class HopfieldMemory:
         return out, status, steps
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``STATE_ROWS``."""
+    for rb in batches:
+        for start in range(0, rb.num_rows, STATE_ROWS):
+            yield rb.slice(start, STATE_ROWS)
+
+
 def _states(tbl: pa.Table, pixels: str) -> np.ndarray:
     col = tbl.column(pixels).combine_chunks()
     flat = np.asarray(col.flatten().to_numpy(zero_copy_only=False))
@@ -132,12 +142,10 @@ def run(df: DataFrame, memory: HopfieldMemory, mode: str, id_col: str = "image_i
 
     def apply(batches):
         mem = HopfieldMemory(model.value)
-        for rb in batches:
+        for rb in _pieces(batches):
             tbl = pa.Table.from_batches([rb])
             s = _states(tbl, pixels)
             ids = tbl.column(id_col).combine_chunks()
-            if s.shape[0] == 0:
-                continue
             if mode == "step":
                 yield pa.RecordBatch.from_arrays([ids, _list_array(mem.step_bool(s) > 0, pa.bool_())], names=[id_col, "pixels"])
             elif mode == "step_real":

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessel.operators import hopfield
 from tessel.plans import digits, models
 
 
@@ -85,3 +87,10 @@ def test_network_scores(spark, small, job, n_inputs):
         else:
             p = np.exp(z - z.max()) / np.exp(z - z.max()).sum()
             assert r.prediction == p.argmax() and np.isclose(r.probability, p.max(), atol=1e-12)
+
+
+def test_states_are_updated_in_bounded_pieces():
+    whole = pa.RecordBatch.from_pydict({"image_id": list(range(1000))})
+    pieces = list(hopfield._pieces([whole, whole.slice(0, 0), whole.slice(990)]))
+    assert max(p.num_rows for p in pieces) <= hopfield.STATE_ROWS
+    assert pa.Table.from_batches(pieces)["image_id"].to_pylist() == [*range(1000), *range(990, 1000)]
