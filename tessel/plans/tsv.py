@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,7 +144,8 @@ def local_svm_predict(spark, base, k: int = LOCAL_K, C: float = 1.0) -> DataFram
     Unanimous rows are settled with plain aggregation; only the rest reach Python, each with its
     k neighbour rows gathered into one array (k is a parameter, so the group size is bounded).
     """
-    return _local_svm(neighbours(spark, base, k), rows_of(spark, base), C)
+    # Both are read several times.
+    return _local_svm(pin(neighbours(spark, base, k)), pin(rows_of(spark, base).select("file_path", "line_no", "features", "label")), C)
 
 
 def _local_svm(nb: DataFrame, rows: DataFrame, C: float) -> DataFrame:
@@ -167,17 +169,19 @@ def _local_svm(nb: DataFrame, rows: DataFrame, C: float) -> DataFrame:
     def decide(batches):
         for rb in batches:
             tbl = pa.Table.from_batches([rb])
-            nbs = tbl.column("__nb").to_pylist()
-            xs = tbl.column("features").to_pylist()
-            preds = []
-            for group, x in zip(nbs, xs):
-                X = np.array([g["n_features"] for g in group], dtype=np.float64)
-                y = np.array([g["n_label"] for g in group], dtype=bool)
-                model = svm.fit(X, y, kernel, C)
-                preds.append(bool(model.predict(np.array([x], dtype=np.float64))[0]))
+            groups, asked = tbl.column("__nb").combine_chunks(), tbl.column("features").combine_chunks()
+            preds = np.zeros(tbl.num_rows, dtype=bool)
+            # Files differ in their number of features, and small ones have fewer neighbours.
+            shapes = np.stack([pc.list_value_length(groups).to_numpy(), pc.list_value_length(asked).to_numpy()], axis=1)
+            for n, width in np.unique(shapes, axis=0):
+                at = np.flatnonzero((shapes == (n, width)).all(1))
+                near = groups.take(pa.array(at)).flatten()
+                x = arrow_matrix(pc.struct_field(near, "n_features"), len(near)).reshape(len(at), n, width)
+                y = pc.struct_field(near, "n_label").to_numpy(zero_copy_only=False).reshape(len(at), n)
+                preds[at] = svm.predict_each(x, y, arrow_matrix(asked.take(pa.array(at)), len(at)), kernel, C)
             yield pa.RecordBatch.from_arrays(
                 [tbl.column("file_path").combine_chunks(), tbl.column("line_no").combine_chunks(),
-                 pa.array([False] * tbl.num_rows), pa.array(preds, pa.bool_())],
+                 pa.array([False] * tbl.num_rows), pa.array(preds)],
                 names=["file_path", "line_no", "unanimous", "prediction"],
             )
 
