@@ -53,6 +53,19 @@ def test_each_delivery_is_predicted_once_across_a_stop(spark, small, tmp_path):
     assert grid_streaming.live_predict(spark, small).count() == want.count()
 
 
+def test_a_task_predicts_a_bounded_number_of_readings(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "TASK_READINGS", 100)
+    parts = []
+
+    def score(readings):
+        parts.append((readings.count(), readings.rdd.getNumPartitions()))
+        return readings.select(*streams.DELIVERY)
+
+    got = streams.predict_arrivals(streams.file_stream(spark, f"{small}/grid_ticks.parquet"), score, f"{tmp_path}/state")
+    n, tasks = parts[-1]
+    assert got.count() == n > 1000 and tasks >= n // 100
+
+
 def test_load_jobs_store_their_tables(spark, small, tmp_path):
     loaded = tsv.dataset_load(spark, small, path=f"{tmp_path}/rows")
     assert spark.read.parquet(f"{tmp_path}/rows").exceptAll(loaded).count() == 0 < loaded.count()
