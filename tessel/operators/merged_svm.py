@@ -29,7 +29,7 @@ FAN_IN = 4
 #: How far inside the margin a row may lie and still count as right.
 TOLERANCE = 1e-4
 
-MODEL_FIELDS = ("part long", "id long", "features array<double>", "label boolean", "coef double", "intercept double")
+MODEL_FIELDS = ("part long", "id long", "features {kind}", "label boolean", "coef double", "intercept double")
 
 
 def _model(kernel: svm.Kernel, rows: pa.Table) -> svm.SvmModel:
@@ -50,7 +50,6 @@ def _fit(rows: pa.Table, part: int, kernel: svm.Kernel, C: float, names: list[st
     n = kept.num_rows
     added = {"part": pa.array([part] * n, pa.int64()), "coef": pa.array([None] if constant else model.coef, pa.float64()),
              "intercept": pa.array([None if constant else float(model.b)] * n, pa.float64())}
-    kept = kept.set_column(kept.column_names.index("features"), "features", kept["features"].cast(pa.list_(pa.float64())))
     return pa.table({name: added[name] if name in added else kept[name] for name in names})
 
 
@@ -132,7 +131,9 @@ def fit_merged(rows: DataFrame, key: str, kernel: svm.Kernel, C: float, part_row
     keys that lie inside the margin of their model by over `TOLERANCE`, with the same columns.
     """
     fields = rows.schema[key].dataType.simpleString() if key in rows.columns else "int"
-    schema = T.StructType.fromDDL(f"`{key}` {fields}, " + ", ".join(MODEL_FIELDS))
+    # Support vectors keep the type of the rows, as doubles would take twice the memory of floats.
+    kind = rows.schema["features"].dataType.simpleString()
+    schema = T.StructType.fromDDL(f"`{key}` {fields}, " + ", ".join(MODEL_FIELDS).format(kind=kind))
     first = pin(rows.mapInArrow(_fit_parts(kernel, C, schema.names, key, part_rows, expand or (lambda table: table)), schema))
     whole = pin(first.groupBy(key).agg(F.countDistinct("part").alias("parts")).where("parts = 1").select(key))
     models = _merge(first, key, kernel, C, part_rows)
@@ -145,7 +146,7 @@ def fit_merged(rows: DataFrame, key: str, kernel: svm.Kernel, C: float, part_row
 
     while True:
         missed = (scan or inside)(models).join(models.select(key, "id"), [key, "id"], "left_anti")
-        missed = pin(missed.select(key, F.lit(-1).cast("long").alias("part"), "id", F.col("features").cast("array<double>").alias("features"), "label",
+        missed = pin(missed.select(key, F.lit(-1).cast("long").alias("part"), "id", "features", "label",
                                    F.lit(0.0).alias("coef"), F.lit(0.0).alias("intercept")))
         if missed.isEmpty():
             return models

@@ -57,3 +57,13 @@ def test_pairwise_votes_equal_single_fits(spark):
 def test_most_test_digits_are_recognised(spark, data_root):
     got = digits.svm_predict(spark, f"{data_root}/sf0.01").toPandas()
     assert got.image_id.is_unique and (got.label == got.prediction).mean() > 0.7
+
+
+def test_merged_fit_keeps_the_type_of_its_rows(spark):
+    rng = np.random.default_rng(3)
+    x = rng.random((60, 3))
+    labels = x[:, 0] + rng.normal(0, 0.3, 60) > 0.5
+    rows = spark.createDataFrame([("a", i, v.tolist(), bool(l)) for i, (v, l) in enumerate(zip(x, labels))],
+                                 "key string, id long, features array<float>, label boolean")
+    found = fit_merged(rows, "key", svm.Kernel("linear"), 1.0, part_rows=20)
+    assert found.schema["features"].dataType.simpleString() == "array<float>" and found.count() > 2
