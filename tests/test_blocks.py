@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tessel.operators.knn import knn_join, nearest
+from tessel.operators.knn import _parts, knn_join, nearest
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +37,9 @@ def test_nearest_with_unusable_entries_and_few_candidates():
     candidates = np.array([[0.0, 1.0], [np.nan, 0.0], [np.inf, 0.0], [0.0, 1.0]])
     row, cand, distance = nearest(np.array([[0.0, 0.0]]), candidates, np.arange(4), 9)
     assert cand.tolist() == [0, 3, 2, 1] and distance[:3].tolist() == [1.0, 1.0, np.inf] and np.isnan(distance[3])
+
+
+def test_merged_rows_grow_no_faster_than_the_queries():
+    kept = [98 * growth * _parts(98 * growth, 586 * growth)[1] for growth in (1, 6, 36)]
+    assert kept[1] <= 6 * kept[0] and kept[2] <= 36 * kept[0]
+    assert _parts(1, 1) == (1, 1)
