@@ -76,3 +76,17 @@ def test_units_of_every_file(spark, small):
     for path, own in units.groupby("file_path"):
         shapes = sorted((u.layer, u.unit, u.activation, len(u.weights)) for u in own.itertuples())
         assert shapes == [("hidden", h, "tanh", widths[path] + h) for h in range(4)] + [("output", 0, "sigmoid", widths[path] + 4)]
+
+
+def test_growing_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rb in batches:
+            read.add(rb.num_rows)
+            yield rb
+
+    rows = spark.createDataFrame([("a", [float(i % 3), float(i % 2)], i % 2 == 0) for i in range(40)], "key string, features array<double>, label boolean")
+    nets, record = cascade.grow(rows.mapInArrow(counted, rows.schema), {"a": 2}, 2, "tanh", 2, 0.01)
+    assert nets["a"].n_hidden == 2 and [n for n, _, _ in record["a"]] == [0] * 3 + [1] * 2 + [2] * 4
+    assert read.value == 40
