@@ -2,8 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tessel.operators.knn import _parts, knn_join, nearest
+from tessel.operators.knn import _block_pairs, _parts, knn_join, nearest
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +44,10 @@ def test_merged_rows_grow_no_faster_than_the_queries():
     kept = [98 * growth * _parts(98 * growth, 586 * growth)[1] for growth in (1, 6, 36)]
     assert kept[1] <= 6 * kept[0] and kept[2] <= 36 * kept[0]
     assert _parts(1, 1) == (1, 1)
+
+
+def test_a_task_gets_every_block_once(spark, vectors):
+    sides = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(side)], "id long, __f array<float>") for side in vectors]
+    sent = _block_pairs(*sides, 64).groupBy(F.spark_partition_id()).agg(
+        F.count("cand_block"), F.count_distinct("cand_number"), F.count("query_block"), F.count_distinct("query_number"), F.count(F.lit(1))).collect()
+    assert sent and all(c == nc and q == nq and pairs == nc * nq for _, c, nc, q, nq, pairs in sent)
