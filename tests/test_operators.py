@@ -372,3 +372,18 @@ def test_the_returned_cascade_network_has_the_last_loss_of_its_history(spark, sm
         net = Cascade(x.shape[1], [np.array(u.weights) for u in hidden], [u.bias for u in hidden], [u.activation for u in hidden],
                       np.array([output.weights]), np.array([output.bias]), False)
         assert np.isclose(cascade.loss_and_grad(net, x, y)[0] / len(y), history.loss.iloc[-1])
+
+
+def test_sliding_memories_without_a_shuffle_of_the_stream(spark):
+    from tessel.plans import grid
+
+    stream = spark.createDataFrame([(f, s, [float(s)]) for f in (1, 2) for s in range(7)], "feed_id long, seq long, features array<double>")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        memory = grid.memory_rows(stream, window=4, batch=2)
+        assert "SortMergeJoin" not in memory._jdf.queryExecution().toString()
+        found = {tuple(r) for r in memory.select("feed_id", "batch_id", "seq").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found == {(f, b, s) for f in (1, 2) for b in (0, 1) for s in range(2 * b, 2 * b + 4)}
