@@ -38,3 +38,17 @@ def test_small_fits_at_once_equal_single_ones():
         for own, side, found in zip(x, labels, got):
             model = svm.fit(own, side, kernel, 1.0)
             assert found == model.predict(own[:1])[0] or abs(model.decision(own[:1])[0]) < 1e-4
+
+
+def test_rows_leave_their_bound_in_a_joint_move():
+    x, labels = overlapping(300, 6)
+    kernel, y = svm.Kernel("rbf", gamma=2.0), np.where(labels, 1.0, -1.0)
+    K = kernel(x, x)
+    # A feasible start whose few free rows leave most of the gain to rows on a bound.
+    alpha = np.zeros(300)
+    alpha[np.flatnonzero(labels)[:5]] = alpha[np.flatnonzero(~labels)[:5]] = 0.5
+    slope = y - K @ (alpha * y)
+    svm._move_free(K, y, 1.0, alpha, slope, K.diagonal())
+    assert np.count_nonzero(alpha) > 10
+    assert abs(alpha @ y) < 1e-6 and alpha.min() >= 0 and alpha.max() <= 1
+    assert np.allclose(slope, y - K @ (alpha * y), atol=1e-8)
