@@ -116,9 +116,8 @@ def cyclical_encode(spark, base) -> DataFrame:
     )
 
 
-def neighbours(spark, base, k: int) -> DataFrame:
+def neighbours(rows: DataFrame, k: int) -> DataFrame:
     """k nearest rows of every row in its own file (itself included), ties by line_no."""
-    rows = rows_of(spark, base)
     return knn_join(
         rows.select("file_path", "line_no", "features"),
         rows.select("file_path", F.col("line_no").alias("n_line"), "features", F.col("label").alias("n_label")),
@@ -131,8 +130,9 @@ def neighbours(spark, base, k: int) -> DataFrame:
 
 
 def knn_accuracy(spark, base, k: int = K) -> DataFrame:
-    votes = majority_vote(neighbours(spark, base, k), ["file_path", "line_no"], label="n_label")
-    truth = rows_of(spark, base).select("file_path", "line_no", "label")
+    rows = pin(rows_of(spark, base))  # lines are parsed once, though rows are read several times
+    votes = majority_vote(neighbours(rows, k), ["file_path", "line_no"], label="n_label")
+    truth = rows.select("file_path", "line_no", "label")
     return accuracy_by(votes.join(truth, ["file_path", "line_no"]), ["file_path"]).select(
         "file_path", "n", "n_correct", "accuracy"
     )
@@ -144,8 +144,9 @@ def local_svm_predict(spark, base, k: int = LOCAL_K, C: float = 1.0) -> DataFram
     Unanimous rows are settled with plain aggregation; only the rest reach Python, each with its
     k neighbour rows gathered into one array (k is a parameter, so the group size is bounded).
     """
-    # Both are read several times.
-    return _local_svm(pin(neighbours(spark, base, k)), pin(rows_of(spark, base).select("file_path", "line_no", "features", "label")), C)
+    # Both are read several times, and parsing the lines takes long.
+    rows = pin(rows_of(spark, base).select("file_path", "line_no", "features", "label"))
+    return _local_svm(pin(neighbours(rows, k)), rows, C)
 
 
 def _local_svm(nb: DataFrame, rows: DataFrame, C: float) -> DataFrame:
