@@ -37,7 +37,7 @@ def _score_window(kernel: svm.Kernel, cost: float):
             return SLIDING_SCHEMA_ARROW.empty_table()
         xm = arrow_matrix(memory.column("features"), memory.num_rows)
         ym = np.asarray(memory.column("label").to_numpy(zero_copy_only=False), dtype=bool)
-        model = svm.fit(xm, ym, kernel, cost)
+        model = svm.fit(xm, ym, kernel, cost, quick=True)
         xb = arrow_matrix(batch.column("features"), batch.num_rows)
         yb = np.asarray(batch.column("label").to_numpy(zero_copy_only=False), dtype=bool)
         correct = int((model.predict(xb) == yb).sum())

@@ -48,7 +48,7 @@ def test_rows_leave_their_bound_in_a_joint_move():
     alpha = np.zeros(300)
     alpha[np.flatnonzero(labels)[:5]] = alpha[np.flatnonzero(~labels)[:5]] = 0.5
     slope = y - K @ (alpha * y)
-    svm._move_free(K, y, 1.0, alpha, slope, K.diagonal())
+    svm._move_joined(K, y, 1.0, alpha, slope, K.diagonal())
     assert np.count_nonzero(alpha) > 10
     assert abs(alpha @ y) < 1e-6 and alpha.min() >= 0 and alpha.max() <= 1
     assert np.allclose(slope, y - K @ (alpha * y), atol=1e-8)
